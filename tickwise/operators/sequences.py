@@ -6,34 +6,62 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def running_high_mark(messages: DataFrame, order_col: str, value_col: str, rows_per_block: int = 1_000_000) -> DataFrame:
-    """Add ``high_mark``: the greatest ``value_col`` over rows with a smaller
-    ``order_col`` (null for the first row), over the whole table.
-
-    A prefix maximum is computed in two levels instead of one window over every
-    row: rows are cut into blocks of consecutive ``order_col`` values; each
-    block's maximum is taken, prefix maxima are taken over the (small) table of
-    blocks, and each row combines its block's prefix with a running maximum
-    inside its own block.
+def running_high_mark(
+    rows: DataFrame,
+    order_col: str,
+    value_col: str,
+    keys: list[str] | None = None,
+    rows_per_block: int = 1_000_000,
+) -> DataFrame:
+    """Add ``high_mark``: the greatest ``value_col`` over earlier rows by
+    ``order_col`` within the same ``keys`` (null when there is none).
+
+    A prefix maximum is computed in two levels instead of one window per key:
+    rows are cut into blocks of consecutive ``order_col`` values; each block's
+    maximum is taken, prefix maxima run over the small table of blocks, and
+    each row combines the prefix before its block with a running maximum
+    inside its block. A key holding most rows is spread over many blocks.
     """
-    stats = messages.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    keys = keys or []
+    stats = rows.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(F.lit(1)).alias("n")).first()
     if stats is None or stats["n"] == 0:
-        return messages.withColumn("high_mark", F.lit(None).cast(messages.schema[value_col].dataType))
+        return rows.withColumn("high_mark", F.lit(None).cast(rows.schema[value_col].dataType))
     n_blocks = max(1, stats["n"] // rows_per_block + 1)
     width = max(1, (stats["hi"] - stats["lo"]) // n_blocks + 1)
-    blocked = messages.withColumn("_block", F.floor((F.col(order_col) - F.lit(stats["lo"])) / F.lit(width)))
-    block_max = blocked.groupBy("_block").agg(F.max(value_col).alias("_block_max"))
-    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = block_max.select("_block", F.max("_block_max").over(before).alias("_carry"))
-    inside = Window.partitionBy("_block").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    blocked = rows.withColumn("_block", F.floor((F.col(order_col) - F.lit(stats["lo"])) / F.lit(width)))
+    block_max = blocked.groupBy(*keys, "_block").agg(F.max(value_col).alias("_block_max"))
+    before = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = block_max.select(*keys, "_block", F.max("_block_max").over(before).alias("_carry"))
+    inside = Window.partitionBy(*keys, "_block").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     return (
         blocked.withColumn("_inside", F.max(value_col).over(inside))
-        .join(carried, "_block")
+        .join(carried, [*keys, "_block"])
         .withColumn("high_mark", F.greatest("_inside", "_carry"))
         .drop("_block", "_inside", "_carry")
     )
 
 
+def next_in_key(rows: DataFrame, key: str, ts: str, tiebreak: str, block_seconds: int = 300) -> DataFrame:
+    """Add ``next_ts``: the ``ts`` of the following row of the same ``key`` in
+    ``(ts, tiebreak)`` order, or null for the key's last row.
+
+    Like ``gaps_over``, keys are split into time blocks; a block's last row
+    takes the first ``ts`` of the key's next non-empty block.
+    """
+    b = F.lit(block_seconds)
+    blocked = rows.withColumn("_blk", F.floor(F.unix_seconds(ts) / b))
+    blocks = blocked.groupBy(key, "_blk").agg(F.min(ts).alias("_first"))
+    blocks = blocks.select(
+        key, "_blk", F.lead("_first").over(Window.partitionBy(key).orderBy("_blk")).alias("_next_block_first")
+    )
+    in_block = Window.partitionBy(key, "_blk").orderBy(ts, tiebreak)
+    return (
+        blocked.join(blocks, [key, "_blk"])
+        .withColumn("next_ts", F.coalesce(F.lead(ts).over(in_block), F.col("_next_block_first")))
+        .drop("_blk", "_next_block_first")
+    )
+
+
 def gaps_over(events: DataFrame, key: str, ts: str, tiebreak: str, max_gap_seconds: float,
               block_seconds: int = 300) -> DataFrame:
     """Per ``key``, consecutive events (ordered by ``ts`` then ``tiebreak``) more

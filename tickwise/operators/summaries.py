@@ -105,7 +105,8 @@ def summarize_stream(
     watermark passes its end. Rows arriving behind the watermark are dropped
     and reported in ``numRowsDroppedByWatermark``.
     """
-    keys = [F.window("arrival_ts", window).alias("window")] + ([F.col("symbol")] if by_symbol else [])
+    keys = ["window", "symbol"] if by_symbol else ["window"]
     deduped = quotes.withWatermark("arrival_ts", watermark).dropDuplicatesWithinWatermark(["seq"])
-    agg = deduped.groupBy(*keys).agg(*_aggregates(by_symbol, extras))
+    windowed = deduped.withColumn("window", F.window("arrival_ts", window))
+    agg = windowed.groupBy(*keys).agg(*_aggregates(by_symbol, extras))
     return _finish(agg, extras, encode)
