@@ -11,7 +11,7 @@ interval logic needs no separate deduplication.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 COMMAND_COLUMNS = ["seq", "ts", "viewer_id", "action", "symbol"]
@@ -21,8 +21,11 @@ def _pair_window():
     return Window.partitionBy("viewer_id", "symbol").orderBy("seq")
 
 
-def valid_command(action=F.col("action"), symbol=F.col("symbol")):
-    return action.isin("add", "remove") & symbol.isNotNull() & (symbol != "")
+def valid_command() -> Column:
+    """A command counts when its action is exactly add or remove and its
+    symbol is neither null nor empty."""
+    action, symbol = F.col("action"), F.col("symbol")
+    return F.coalesce(action.isin("add", "remove") & symbol.isNotNull() & (symbol != ""), F.lit(False))
 
 
 def effective_commands(commands: DataFrame) -> DataFrame:
