@@ -30,10 +30,12 @@ def sample_ticks(ticks: DataFrame, start: Column, end: Column, every_seconds: in
         F.ceil(_seconds(F.col("tick_ts")) / step) * step,
         F.ceil(_seconds(start) / step) * step,
     )
-    # the last instant strictly before the next print, or the end instant
+    # the last instant strictly before the next print, and never after the end
+    end_i = F.floor(_seconds(end) / step) * step
     last_i = F.when(
-        F.col("next_ts").isNotNull(), (F.ceil(_seconds(F.col("next_ts")) / step) - F.lit(1)) * step
-    ).otherwise(F.floor(_seconds(end) / step) * step)
+        F.col("next_ts").isNotNull(),
+        F.least((F.ceil(_seconds(F.col("next_ts")) / step) - F.lit(1)) * step, end_i),
+    ).otherwise(end_i)
     spans = with_next.select(
         "symbol", "tick_id", "tick_ts", "price",
         first_i.cast("long").alias("_lo"), last_i.cast("long").alias("_hi"),
