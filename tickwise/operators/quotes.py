@@ -104,8 +104,11 @@ def split_invalid(decoded: DataFrame, need_time: bool) -> tuple[DataFrame, DataF
 
 
 def one_per_seq(df: DataFrame) -> DataFrame:
-    """One row per message: rows sharing ``seq`` are identical copies."""
-    return df.dropDuplicates(["seq"])
+    """One row per message: rows sharing ``seq`` are identical copies, so a
+    plain ``distinct`` over the selected columns removes them. It plans as a
+    hash aggregate on the map side and again after the exchange, unlike
+    ``dropDuplicates([seq])``, whose ``first()`` buffers need a sort."""
+    return df.distinct()
 
 
 def select_symbols(quotes: DataFrame, symbols: list[str]) -> DataFrame:

@@ -76,8 +76,8 @@ def summarize(
     the row with the first message's symbol. ``extras`` adds min/max price and
     the mean arrival time.
 
-    Copies of a message are removed first, on ``seq`` (an even hash spread
-    whatever the symbol mix), and the summary aggregates are all partial
+    Copies of a message (identical rows) are removed first with a hash
+    ``distinct`` (an even spread whatever the symbol mix), and the summary aggregates are all partial
     aggregates, so a symbol carrying a large share of the feed is combined on
     the map side before the exchange on (window, symbol).
     """
@@ -85,7 +85,7 @@ def summarize(
     keyed = quotes.select(
         F.window("arrival_ts", window).alias("window"), "seq", "arrival_ts", "symbol", "price", "last_trade_time"
     )
-    per_message = keyed.dropDuplicates(["seq"])
+    per_message = keyed.distinct()
     agg = per_message.groupBy(*keys).agg(*_aggregates(by_symbol, extras))
     return _finish(agg, extras, encode)
 

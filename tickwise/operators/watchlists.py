@@ -62,7 +62,7 @@ def watch_intervals(commands: DataFrame) -> DataFrame:
 def command_outcomes(commands: DataFrame) -> DataFrame:
     """Every distinct command with ``effective`` and, when not effective, the
     first ``reason``: bad_action, bad_symbol or no_change."""
-    one = commands.dropDuplicates(["seq"])
+    one = commands.select(*COMMAND_COLUMNS).distinct()
     action_ok = F.coalesce(F.col("action").isin("add", "remove"), F.lit(False))
     symbol_ok = F.col("symbol").isNotNull() & (F.col("symbol") != "")
     valid = one.where(action_ok & symbol_ok)

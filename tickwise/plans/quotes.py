@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickwise.operators.quotes import decode_quotes, one_per_seq, split_invalid, with_reject_reason
 from tickwise.operators.summaries import summarize
-from tickwise.session import new_work_dir, prepare
+from tickwise.session import new_work_dir, prepare, spread_for_cpu
 from tickwise.sources.sinks import write_and_read, write_table
 from tickwise.sources.topics import read_topic
 
@@ -20,7 +20,7 @@ SUMMARY_COLUMNS = [
 def decoded_messages(spark: SparkSession, root: str) -> DataFrame:
     """Every quote message decoded, copies included (one row per stored row)."""
     prepare(spark)
-    return decode_quotes(read_topic(spark, root, "quote_messages"))
+    return decode_quotes(spread_for_cpu(read_topic(spark, root, "quote_messages")))
 
 
 def valid_quote_rows(spark: SparkSession, root: str, need_time: bool) -> DataFrame:
@@ -32,16 +32,16 @@ def valid_quote_rows(spark: SparkSession, root: str, need_time: bool) -> DataFra
 def decoded_quotes(spark: SparkSession, root: str) -> DataFrame:
     """Every message decoded into typed fields, one row per ``seq``;
     undecodable messages keep null fields and ``envelope_ok`` false."""
-    return one_per_seq(decoded_messages(spark, root)).select(
+    return one_per_seq(decoded_messages(spark, root).select(
         "seq", "arrival_ts", "envelope_ok", "symbol", "price", "last_trade_time", "trade_time"
-    )
+    ))
 
 
 def valid_quotes(spark: SparkSession, root: str) -> DataFrame:
     """The clean quote table: messages passing every check, trade time required."""
-    return one_per_seq(valid_quote_rows(spark, root, need_time=True)).select(
+    return one_per_seq(valid_quote_rows(spark, root, need_time=True).select(
         "seq", "arrival_ts", "symbol", "price", "last_trade_time", "trade_time"
-    )
+    ))
 
 
 def quote_rejects(spark: SparkSession, root: str) -> DataFrame:

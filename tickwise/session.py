@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -38,3 +38,17 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder below the working root for one run of a job."""
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core before CPU-heavy per-row work (JSON
+    decoding) when the files yield fewer splits than the cluster has cores.
+
+    A large table already scans as many splits, and then nothing changes; a
+    small table stored as one or two row groups would otherwise decode on one
+    or two cores.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
