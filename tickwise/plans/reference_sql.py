@@ -354,3 +354,60 @@ SELECT g.symbol, g.sample_ts, r.tick_id, r.price,
        strftime(date_trunc('second', r.tick_ts) AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%SZ') AS last_trade_time
 FROM grid g ASOF JOIN (SELECT * FROM ranked WHERE rk = 1) r ON g.symbol = r.symbol AND r.tick_ts <= g.sample_ts
 """
+
+VIEWER_CHART_FEED_SQL = _with(WATCH_CTES, POINT_CTES) + """
+, o AS (SELECT * FROM iv WHERE removed_at IS NULL),
+j AS (SELECT o.add_seq, p.seq, p.x, p.y,
+             row_number() OVER (PARTITION BY o.add_seq ORDER BY p.x DESC, p.seq DESC) AS rk
+      FROM o JOIN pts p ON p.symbol = o.symbol AND p.x >= o.added_at),
+s AS (SELECT add_seq, list({'x': x, 'y': y} ORDER BY x, seq) AS vals FROM j WHERE rk <= 100 GROUP BY add_seq)
+SELECT o.viewer_id, o.symbol, o.added_at, coalesce(s.vals, []) AS "values"
+FROM o LEFT JOIN s USING (add_seq)
+"""
+
+INTERVAL_SERIES_SQL = _with(WATCH_CTES, POINT_CTES) + """
+, r AS (SELECT iv.add_seq, pts.seq, pts.x, pts.y FROM iv JOIN pts ON pts.symbol = iv.symbol
+          AND iv.added_at <= pts.x AND (iv.removed_at IS NULL OR pts.x < iv.removed_at)),
+s AS (SELECT add_seq, list({'x': x, 'y': y} ORDER BY x, seq) AS vals FROM r GROUP BY add_seq)
+SELECT viewer_id, symbol, add_seq, added_at, removed_at, len(coalesce(s.vals, [])) AS n_points,
+       coalesce(s.vals, []) AS "values"
+FROM iv LEFT JOIN s USING (add_seq)
+"""
+
+SYMBOL_DAY_SERIES_SQL = _with(POINT_CTES) + """
+SELECT symbol, (x AT TIME ZONE 'UTC')::DATE AS day, count(*) AS n_points,
+       list({'x': x, 'y': y} ORDER BY x, seq) AS "values"
+FROM pts GROUP BY symbol, (x AT TIME ZONE 'UTC')::DATE
+"""
+
+TRADE_PERSIST_SQL = _with(QUOTE_DECODE_CTES, TRADE_CTES) + """
+SELECT stock_symbol, trade_time, arg_max(trade_price, seq) AS trade_price, max(seq) AS seq,
+       arg_max(trade_date, seq) AS trade_date
+FROM incoming GROUP BY stock_symbol, trade_time
+"""
+
+QUOTE_QUARANTINE_SQL = _with(QUOTE_DECODE_CTES) + """
+SELECT seq, arrival_ts, reason,
+       CASE WHEN reason IS NULL THEN symbol END AS symbol,
+       CASE WHEN reason IS NULL THEN price END AS price,
+       CASE WHEN reason IS NULL THEN trade_time END AS trade_time
+FROM tagged_t
+"""
+
+STREAM_DEDUP_MESSAGES_SQL = "SELECT DISTINCT seq, arrival_ts, value FROM quote_messages"
+
+SUMMARY_RELAY_SQL = """
+SELECT DISTINCT seq, published_ts, 'chart-updates' AS channel, value FROM summary_feed WHERE channel = 'price-averages'
+"""
+
+STREAM_REJECT_COUNTS_SQL = _with(QUOTE_DECODE_CTES) + """
+SELECT date_trunc('minute', arrival_ts) AS window_start, date_trunc('minute', arrival_ts) + INTERVAL 1 MINUTE AS window_end,
+       reason, count(*) AS n_rejects
+FROM tagged_t WHERE reason IS NOT NULL GROUP BY ALL
+"""
+
+STREAM_PRICE_BOARD_SQL = _with(QUOTE_DECODE_CTES) + """
+SELECT symbol, arg_max(trade_time, (trade_time, seq)) AS trade_time, arg_max(price, (trade_time, seq)) AS price,
+       arg_max(seq, (trade_time, seq)) AS seq
+FROM vq_t GROUP BY symbol
+"""
