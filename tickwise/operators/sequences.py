@@ -87,3 +87,53 @@ def gaps_over(events: DataFrame, key: str, ts: str, tiebreak: str, max_gap_secon
         .where(F.col("_prev").isNotNull() & (seconds > F.lit(max_gap_seconds)))
         .select(key, F.col("_prev").alias("gap_start"), F.col(ts).alias("gap_end"), seconds.alias("gap_seconds"))
     )
+
+
+def _seq_blocks(rows: DataFrame, order_col: str, rows_per_block: int) -> DataFrame:
+    """Tag rows with ``_block``: consecutive ranges of ``order_col`` holding
+    about ``rows_per_block`` rows on average (one scalar pass for the range)."""
+    stats = rows.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    if stats is None or stats["n"] == 0:
+        return rows.withColumn("_block", F.lit(0).cast("long"))
+    n_blocks = max(1, stats["n"] // rows_per_block + 1)
+    width = max(1, (stats["hi"] - stats["lo"]) // n_blocks + 1)
+    return rows.withColumn("_block", F.floor((F.col(order_col) - F.lit(stats["lo"])) / F.lit(width)))
+
+
+def previous_in_key(rows: DataFrame, keys: list[str], order_col: str, value_col: str, out: str,
+                    rows_per_block: int = 1_000_000) -> DataFrame:
+    """Add ``out``: ``value_col`` of the previous row of the same ``keys`` in
+    ``order_col`` order (null for a key's first row), split into blocks of
+    ``order_col`` so that one key never has to fit in one task."""
+    blocked = _seq_blocks(rows, order_col, rows_per_block)
+    last = blocked.groupBy(*keys, "_block").agg(F.max_by(value_col, order_col).alias("_last"))
+    carried = last.select(
+        *keys, "_block", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_block")).alias("_carry")
+    )
+    inside = F.lag(value_col).over(Window.partitionBy(*keys, "_block").orderBy(order_col))
+    first_in_block = F.row_number().over(Window.partitionBy(*keys, "_block").orderBy(order_col)) == 1
+    return (
+        blocked.join(carried, [*keys, "_block"])
+        .withColumn(out, F.when(first_in_block, F.col("_carry")).otherwise(inside))
+        .drop("_block", "_carry")
+    )
+
+
+def following_in_key(rows: DataFrame, keys: list[str], order_col: str, value_cols: list[str], prefix: str,
+                     rows_per_block: int = 1_000_000) -> DataFrame:
+    """Add ``<prefix><col>`` for each of ``value_cols``: the values of the next
+    row of the same ``keys`` in ``order_col`` order (null for the last row),
+    split into blocks like ``previous_in_key``."""
+    blocked = _seq_blocks(rows, order_col, rows_per_block)
+    firsts = blocked.groupBy(*keys, "_block").agg(
+        F.min_by(F.struct(*value_cols), order_col).alias("_first")
+    )
+    carried = firsts.select(
+        *keys, "_block", F.lead("_first").over(Window.partitionBy(*keys).orderBy("_block")).alias("_carry")
+    )
+    w = Window.partitionBy(*keys, "_block").orderBy(order_col)
+    last_in_block = F.lead(F.lit(1)).over(w).isNull()
+    out = blocked.join(carried, [*keys, "_block"])
+    for c in value_cols:
+        out = out.withColumn(f"{prefix}{c}", F.when(last_in_block, F.col("_carry")[c]).otherwise(F.lead(c).over(w)))
+    return out.drop("_block", "_carry")

@@ -11,14 +11,12 @@ interval logic needs no separate deduplication.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-COMMAND_COLUMNS = ["seq", "ts", "viewer_id", "action", "symbol"]
-
+from tickwise.operators.sequences import following_in_key, previous_in_key
 
-def _pair_window():
-    return Window.partitionBy("viewer_id", "symbol").orderBy("seq")
+COMMAND_COLUMNS = ["seq", "ts", "viewer_id", "action", "symbol"]
 
 
 def valid_command() -> Column:
@@ -29,18 +27,23 @@ def valid_command() -> Column:
 
 
 def effective_commands(commands: DataFrame) -> DataFrame:
-    """Commands that change a viewer's watch state, with ``action`` and ``ts``."""
+    """Commands that change a viewer's watch state, with ``action`` and ``ts``.
+
+    The previous valid action of a (viewer, symbol) pair is found over blocks
+    of ``seq`` (see ``previous_in_key``), so a pair holding a large share of
+    all commands is still processed by many tasks.
+    """
     valid = commands.where(valid_command())
-    prev = F.lag("action", 1, "remove").over(_pair_window())
-    return valid.withColumn("_prev", prev).where(F.col("action") != F.col("_prev")).drop("_prev")
+    with_prev = previous_in_key(valid, ["viewer_id", "symbol"], "seq", "action", "_prev")
+    return with_prev.where(F.col("action") != F.coalesce(F.col("_prev"), F.lit("remove"))).drop("_prev")
 
 
 def intervals_from_effective(effective: DataFrame) -> DataFrame:
     """Pair each effective add with the next effective remove of its pair."""
-    w = _pair_window()
     return (
-        effective.withColumn("remove_seq", F.lead("seq").over(w))
-        .withColumn("removed_at", F.lead("ts").over(w))
+        following_in_key(effective, ["viewer_id", "symbol"], "seq", ["seq", "ts"], "_next_")
+        .withColumnRenamed("_next_seq", "remove_seq")
+        .withColumnRenamed("_next_ts", "removed_at")
         .where(F.col("action") == "add")
         .select(
             "viewer_id",
@@ -65,11 +68,10 @@ def command_outcomes(commands: DataFrame) -> DataFrame:
     one = commands.select(*COMMAND_COLUMNS).distinct()
     action_ok = F.coalesce(F.col("action").isin("add", "remove"), F.lit(False))
     symbol_ok = F.col("symbol").isNotNull() & (F.col("symbol") != "")
-    valid = one.where(action_ok & symbol_ok)
-    prev = F.lag("action", 1, "remove").over(_pair_window())
+    valid = previous_in_key(one.where(action_ok & symbol_ok), ["viewer_id", "symbol"], "seq", "action", "_prev")
     judged = valid.withColumn(
-        "reason", F.when(F.col("action") == prev, F.lit("no_change"))
-    )
+        "reason", F.when(F.col("action") == F.coalesce(F.col("_prev"), F.lit("remove")), F.lit("no_change"))
+    ).drop("_prev")
     invalid = one.where(~(action_ok & symbol_ok)).withColumn(
         "reason", F.when(~action_ok, F.lit("bad_action")).otherwise(F.lit("bad_symbol"))
     )
