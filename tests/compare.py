@@ -60,9 +60,18 @@ def duck_rows(con, sql, columns):
     return sorted((tuple(_norm(v) for v in row) for row in res.fetchall()), key=repr)
 
 
+def close(a, b) -> bool:
+    """Equal, with floats compared to a relative or absolute 1e-9."""
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_same(df, con, sql, columns=None):
     columns = columns or df.columns
     got, want = spark_rows(df, columns), duck_rows(con, sql, columns)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    diff = [(g, w) for g, w in zip(got, want) if g != w]
+    diff = [(g, w) for g, w in zip(got, want) if not close(g, w)]
     assert not diff, f"{len(diff)} differing rows, first: {diff[:3]}"

@@ -411,3 +411,12 @@ SELECT symbol, arg_max(trade_time, (trade_time, seq)) AS trade_time, arg_max(pri
        arg_max(seq, (trade_time, seq)) AS seq
 FROM vq_t GROUP BY symbol
 """
+
+SUMMARY_AUDIT_SQL = _with(QUOTE_DECODE_CTES, POINT_CTES) + """
+, w AS (SELECT *, to_timestamp(floor(epoch_us(arrival_ts) / 5000000) * 5) AS window_start FROM vq_f),
+s AS (SELECT symbol, window_start + INTERVAL 5 SECOND AS window_end, count(*) AS n_records,
+             sum(price) / count(*) AS average FROM w GROUP BY symbol, window_start)
+SELECT pts.seq, pts.symbol, pts.x, pts.y AS feed_average, s.average AS recomputed_average, s.n_records,
+       pts.y - s.average AS diff
+FROM pts JOIN s ON s.symbol = pts.symbol AND s.window_end = pts.x
+"""
