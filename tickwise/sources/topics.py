@@ -33,6 +33,7 @@ def read_topic_stream(
     name: str,
     max_files_per_trigger: int | None = None,
     as_folder: bool = False,
+    spread: bool = False,
 ) -> DataFrame:
     """Read a stored topic as a stream.
 
@@ -40,11 +41,20 @@ def read_topic_stream(
     (other tables in the same folder are ignored); with ``as_folder=True``,
     ``root`` is a folder holding only the topic's segment files, read in the
     order they landed.
+
+    ``spread=True`` deals each micro-batch round-robin over every core; jobs
+    that decode JSON payloads use it, because a few large segment files
+    otherwise decode on as many tasks as they have row groups. (A Kafka
+    source gets the same effect from its ``minPartitions`` option.)
     """
     reader, base = _file_stream(spark, root, name, max_files_per_trigger)
     if as_folder:
-        return reader.parquet(base)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
+        stream = reader.parquet(base)
+    else:
+        stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
+    if spread:
+        stream = stream.repartition(spark.sparkContext.defaultParallelism)
+    return stream
 
 
 def read_kafka_stream(
@@ -52,6 +62,7 @@ def read_kafka_stream(
     bootstrap_servers: str,
     topic: str,
     starting_offsets: str = "latest",
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Subscribe to a Kafka topic and expose it with the message schema.
 
@@ -64,6 +75,7 @@ def read_kafka_stream(
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
+        .option("minPartitions", str(min_partitions or spark.sparkContext.defaultParallelism))
         .load()
     )
     return raw.select(

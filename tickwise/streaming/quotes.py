@@ -38,7 +38,9 @@ DEFAULT_WATERMARK = "20 minutes"
 def _tagged_stream(spark: SparkSession, root: str, need_time: bool, max_files_per_trigger: int | None,
                    topic_folder: bool) -> DataFrame:
     prepare(spark)
-    messages = read_topic_stream(spark, root, "quote_messages", max_files_per_trigger, as_folder=topic_folder)
+    messages = read_topic_stream(
+        spark, root, "quote_messages", max_files_per_trigger, as_folder=topic_folder, spread=True
+    )
     return with_reject_reason(decode_quotes(messages), need_time)
 
 
