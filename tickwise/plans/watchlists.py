@@ -109,9 +109,9 @@ def viewer_activity(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_viewers_per_symbol(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct viewers who ever watched each symbol (HyperLogLog++,
-    about 1% relative standard error), without shuffling viewer ids per symbol."""
+    about 0.5% relative standard error), without shuffling viewer ids per symbol."""
     return (
         intervals(spark, root)
         .groupBy("symbol")
-        .agg(F.approx_count_distinct("viewer_id", rsd=0.01).cast("double").alias("approx_viewers"))
+        .agg(F.approx_count_distinct("viewer_id", rsd=0.005).cast("double").alias("approx_viewers"))
     )
