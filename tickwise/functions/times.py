@@ -40,6 +40,11 @@ def time_of_day_label(ts: Column) -> Column:
     return F.date_format(ts, "HH:mm:ss")
 
 
+def time_of_day_label_from_seconds(epoch_seconds: Column) -> Column:
+    """The same label for a point whose time is given as epoch seconds."""
+    return time_of_day_label(F.timestamp_seconds(epoch_seconds))
+
+
 def seconds_between(later: Column, earlier: Column) -> Column:
     """``later - earlier`` in seconds, with the microsecond fraction."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)

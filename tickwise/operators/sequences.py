@@ -41,7 +41,7 @@ def running_high_mark(
     )
 
 
-def next_in_key(rows: DataFrame, key: str, ts: str, tiebreak: str, block_seconds: int = 300) -> DataFrame:
+def next_in_key(rows: DataFrame, key: str, ts: str, tiebreak: str, block_seconds: int = 60) -> DataFrame:
     """Add ``next_ts``: the ``ts`` of the following row of the same ``key`` in
     ``(ts, tiebreak)`` order, or null for the key's last row.
 
@@ -63,7 +63,7 @@ def next_in_key(rows: DataFrame, key: str, ts: str, tiebreak: str, block_seconds
 
 
 def gaps_over(events: DataFrame, key: str, ts: str, tiebreak: str, max_gap_seconds: float,
-              block_seconds: int = 300) -> DataFrame:
+              block_seconds: int = 60) -> DataFrame:
     """Per ``key``, consecutive events (ordered by ``ts`` then ``tiebreak``) more
     than ``max_gap_seconds`` apart: ``gap_start``, ``gap_end``, ``gap_seconds``.
 

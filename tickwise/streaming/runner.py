@@ -33,6 +33,24 @@ def append_folder(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return writer
 
 
+def kafka_topic(df: DataFrame, bootstrap_servers: str, topic: str, key: str | None = None) -> DataStreamWriter:
+    """A writer publishing ``value`` (and ``key`` when given) to a Kafka topic.
+
+    The Kafka sink is at-least-once: a batch replayed after a failure may be
+    published again, so consumers resolve by key (summaries by window and
+    symbol) rather than count messages. Needs the Kafka connector.
+    """
+    cols = [F.col("value").cast("binary").alias("value")]
+    if key:
+        cols.insert(0, F.col(key).cast("string").alias("key"))
+    return (
+        df.select(*cols)
+        .writeStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("topic", topic)
+    )
+
+
 def upsert_log(df: DataFrame, path: str, output_mode: str = "update") -> DataStreamWriter:
     """A writer that records each micro-batch's changed rows in ``_batch=<id>``."""
 
