@@ -56,3 +56,21 @@ def test_written_table_reads_back_resolved(spark, workdir):
     write_trade_table(_df(spark, WRITES), path)
     assert _as_dict(read_trade_table(spark, path)) == EXPECTED
     assert {p.name for p in __import__("pathlib").Path(path).iterdir() if p.is_dir()} == {"trade_date=2017-04-28"}
+
+
+def test_backfill_quarantines_and_lays_out_by_date(spark, data_root, workdir):
+    import pathlib
+
+    from tickwise.plans import quotes, trades
+
+    root = f"{data_root}/sf0.001"
+    table = trades.trade_table_backfill(spark, root, out=workdir)
+    quarantine = spark.read.parquet(f"{workdir}/quarantine")
+    assert quarantine.count() == quotes.quote_rejects(spark, root).count()
+    dates = {p.name for p in pathlib.Path(f"{workdir}/trades").iterdir() if p.is_dir()}
+    assert dates == {f"trade_date={r.trade_date}" for r in table.select("trade_date").distinct().collect()}
+    for part in pathlib.Path(f"{workdir}/trades").glob("trade_date=*/*.parquet"):
+        keys = [(r.stock_symbol, r.trade_time) for r in spark.read.parquet(str(part)).collect()]
+        assert keys == sorted(keys)
+    again = latest_trades(table)
+    assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, table.collect()), key=repr)

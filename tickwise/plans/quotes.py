@@ -57,18 +57,17 @@ def summaries(spark: SparkSession, root: str, window: str = "5 seconds", by_symb
                      extras=extras)
 
 
-def quote_summary_backfill(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Replay the topic from its first message and rebuild the per-symbol
-    5-second summaries into a new summary folder.
+def stage_decoded(spark: SparkSession, root: str, base: str, need_time: bool) -> DataFrame:
+    """Decode the whole topic once into ``<base>/staged`` (partitioned by
+    status, with the raw payload kept only for rejected messages), write the
+    quarantine to ``<base>/quarantine`` and return the staged table.
 
-    The decoded, tagged topic is staged once (rejected rows keep their raw
-    payload), so the quarantine and the summaries come from one decode pass.
-    Returns the summary table read back from ``<out>/summaries``.
+    Both outputs of a replay come from this single decode pass, and the
+    staged table cuts the plan's lineage before the heavier jobs that follow.
     """
-    base = out or new_work_dir(spark, "quote-summary-backfill")
-    tagged = with_reject_reason(decoded_messages(spark, root), need_time=False)
+    tagged = with_reject_reason(decoded_messages(spark, root), need_time=need_time)
     staged = tagged.select(
-        "seq", "arrival_ts", "symbol", "price", "last_trade_time", "reason",
+        "seq", "arrival_ts", "symbol", "price", "last_trade_time", "trade_time", "reason",
         F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"),
         F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected")).alias("status"),
     )
@@ -78,7 +77,16 @@ def quote_summary_backfill(spark: SparkSession, root: str, out: str | None = Non
         one_per_seq(stage.where(F.col("status") == "rejected").select("seq", "arrival_ts", "reason", "value")),
         f"{base}/quarantine",
     )
-    valid = stage.where(F.col("status") == "valid")
+    return stage
+
+
+def quote_summary_backfill(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Replay the topic from its first message and rebuild the per-symbol
+    5-second summaries into a new summary folder, quarantining rejected
+    messages on the way. Returns the summaries read back from
+    ``<out>/summaries``."""
+    base = out or new_work_dir(spark, "quote-summary-backfill")
+    valid = stage_decoded(spark, root, base, need_time=False).where(F.col("status") == "valid")
     return write_and_read(spark, summarize(valid).select(*SUMMARY_COLUMNS), f"{base}/summaries")
 
 

@@ -13,7 +13,7 @@ from tickwise.operators.trades import (
     upsert_trades,
     write_trade_table,
 )
-from tickwise.plans.quotes import valid_quote_rows
+from tickwise.plans.quotes import stage_decoded, valid_quote_rows
 from tickwise.session import new_work_dir, prepare
 from tickwise.sources.tables import read_table
 
@@ -34,11 +34,15 @@ def merged_trades(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trade_table_backfill(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Replay all quotes, merge them into the existing trade table and write the
-    compacted result to a new location (partitioned by date, sorted by symbol
-    and time). Returns the table read back from there."""
-    path = out or new_work_dir(spark, "trade-table-backfill")
-    write_trade_table(merged_trades(spark, root), path)
+    """Replay all quotes from the first message, quarantine rejected ones,
+    merge the rest into the existing trade table and write the compacted
+    result to ``<out>/trades`` (partitioned by date, sorted by symbol and
+    time). Returns the table read back from there."""
+    base = out or new_work_dir(spark, "trade-table-backfill")
+    staged = stage_decoded(spark, root, base, need_time=True)
+    incoming = to_trades(staged.where(F.col("status") == "valid"))
+    path = f"{base}/trades"
+    write_trade_table(upsert_trades(existing_trades(spark, root), incoming), path)
     return spark.read.parquet(path).select(*TRADE_COLUMNS)
 
 
