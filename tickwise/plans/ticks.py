@@ -20,10 +20,12 @@ def _priced_ticks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_text(price):
-    """Decimal text for a price that reads back as the same double; plain
-    notation even where Spark's own double-to-text would use an exponent."""
-    plain = F.regexp_replace(F.format_string("%.17f", price), r"\.?0+$", "")
-    return F.when(price.cast("string").contains("E"), plain).otherwise(price.cast("string"))
+    """Decimal text for a price that reads back as exactly the same double:
+    plain notation where 17 decimals carry it exactly, otherwise Spark's own
+    shortest text (which switches to an exponent for very small values)."""
+    plain = F.regexp_replace(F.format_string("%.17f", price), r"(\.[0-9]*?)0+$", "$1")
+    plain = F.regexp_replace(plain, r"\.$", "")
+    return F.when(plain.try_cast("double") == price, plain).otherwise(price.cast("string"))
 
 
 def quote_ingest(spark: SparkSession, root: str, topic_out: str | None = None, every_seconds: int = 1) -> DataFrame:
