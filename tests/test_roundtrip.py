@@ -40,3 +40,21 @@ def test_label_from_epoch_seconds(spark):
     prepare(spark)
     row = spark.range(1).select(time_of_day_label_from_seconds(F.lit(1493395205)).alias("l")).first()
     assert row.l == "16:00:05"
+
+
+def test_ingest_messages_decode_to_the_sampled_prints(spark, data_root, workdir):
+    from tickwise.plans.ticks import quote_ingest
+
+    sampled = quote_ingest(spark, f"{data_root}/sf0.001", topic_out=f"{workdir}/topic")
+    topic = spark.read.parquet(f"{workdir}/topic").select(
+        F.monotonically_increasing_id().alias("seq"), "arrival_ts", "value", F.col("key").alias("expect_symbol"),
+        F.col("price").alias("expect_price"), F.col("last_trade_time").alias("expect_ltt"),
+    )
+    decoded = with_reject_reason(decode_quotes(topic), need_time=True)
+    bad = decoded.where(
+        F.col("reason").isNotNull()
+        | (F.col("symbol") != F.col("expect_symbol"))
+        | (F.col("price") != F.col("expect_price"))
+        | (F.col("last_trade_time") != F.col("expect_ltt"))
+    )
+    assert sampled.count() > 0 and bad.count() == 0

@@ -29,36 +29,36 @@ def decode_points(messages: DataFrame) -> DataFrame:
     or plain decimal text.
     """
     keep = [c for c in messages.columns if c != "value"]
-    staged = messages.select(*keep, "value", utf8_text(F.col("value")).alias("_text"))
-    staged = staged.select("*", strict_json_document(F.col("_text")).alias("_doc"))
-    doc = F.col("_doc")
+    staged = messages.select(*keep, "value", utf8_text(F.col("value")).alias("_dec_text"))
+    staged = staged.select("*", strict_json_document(F.col("_dec_text")).alias("_dec_doc"))
+    doc = F.col("_dec_doc")
     staged = staged.select(
         *keep,
         "value",
         F.coalesce(
             wrapped_single(doc)
             & json_kind(F.try_variant_get(doc, "$[0]", "variant")).startswith("OBJECT")
-            & F.col("_text").rlike(r"\}\s*$"),
+            & F.col("_dec_text").rlike(r"\}\s*$"),
             F.lit(False),
-        ).alias("_ok"),
-        F.try_variant_get(doc, "$[0].symbol", "variant").alias("_sym"),
-        F.try_variant_get(doc, "$[0].last_sample_time", "variant").alias("_time"),
-        F.try_variant_get(doc, "$[0].average", "variant").alias("_avg"),
+        ).alias("_dec_ok"),
+        F.try_variant_get(doc, "$[0].symbol", "variant").alias("_dec_sym"),
+        F.try_variant_get(doc, "$[0].last_sample_time", "variant").alias("_dec_time"),
+        F.try_variant_get(doc, "$[0].average", "variant").alias("_dec_avg"),
     )
     staged = staged.select(
         "*",
-        json_kind(F.col("_sym")).alias("_sym_kind"),
-        json_kind(F.col("_time")).alias("_time_kind"),
-        json_kind(F.col("_avg")).alias("_avg_kind"),
+        json_kind(F.col("_dec_sym")).alias("_dec_sym_kind"),
+        json_kind(F.col("_dec_time")).alias("_dec_time_kind"),
+        json_kind(F.col("_dec_avg")).alias("_dec_avg_kind"),
     )
-    ok = F.col("_ok")
-    symbol = F.when(ok & is_string_kind(F.col("_sym_kind")), F.try_variant_get("_sym", "$", "string"))
-    time_text = F.when(ok & is_string_kind(F.col("_time_kind")), F.try_variant_get("_time", "$", "string"))
+    ok = F.col("_dec_ok")
+    symbol = F.when(ok & is_string_kind(F.col("_dec_sym_kind")), F.try_variant_get("_dec_sym", "$", "string"))
+    time_text = F.when(ok & is_string_kind(F.col("_dec_time_kind")), F.try_variant_get("_dec_time", "$", "string"))
     fields = F.struct(
         ok.alias("json_ok"),
         symbol.alias("symbol"),
         parse_utc_second_strict(time_text).alias("x"),
-        F.when(ok, json_number(F.col("_avg"), F.col("_avg_kind"))).alias("y"),
+        F.when(ok, json_number(F.col("_dec_avg"), F.col("_dec_avg_kind"))).alias("y"),
     )
     # one-row generator: keeps later filters from re-parsing the payload
     out = staged.select(*keep, "value", F.inline(F.array(fields)))

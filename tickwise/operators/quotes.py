@@ -27,7 +27,7 @@ REJECT_REASONS = ["bad_envelope", "bad_price", "bad_time", "bad_symbol"]
 _QUOTE = "$[0][0]"  # element 0 of the payload, inside the parse wrapper
 
 
-_FIELDS = [("StockSymbol", "_sym"), ("LastTradePrice", "_price"), ("LastTradeDateTime", "_time")]
+_FIELDS = [("StockSymbol", "_dec_sym"), ("LastTradePrice", "_dec_price"), ("LastTradeDateTime", "_dec_time")]
 
 
 def _field(doc: Column, name: str) -> Column:
@@ -45,11 +45,11 @@ def decode_quotes(messages: DataFrame) -> DataFrame:
     ``value`` is kept for quarantine; other input columns pass through.
     """
     passthrough = [c for c in messages.columns if c != "value"]
-    staged = messages.select(*passthrough, "value", utf8_text(F.col("value")).alias("_text"))
-    staged = staged.select("*", strict_json_document(F.col("_text")).alias("_doc"))
+    staged = messages.select(*passthrough, "value", utf8_text(F.col("value")).alias("_dec_text"))
+    staged = staged.select("*", strict_json_document(F.col("_dec_text")).alias("_dec_doc"))
 
     # Each piece of the parsed payload is extracted once, in its own column.
-    doc = F.col("_doc")
+    doc = F.col("_dec_doc")
     staged = staged.select(
         *passthrough,
         "value",
@@ -57,20 +57,20 @@ def decode_quotes(messages: DataFrame) -> DataFrame:
             wrapped_single(doc)
             & all_objects(F.try_variant_get(doc, "$[0]", "variant"))
             # a strict array of objects ends in "}" and "]"; anything else trailed it
-            & F.col("_text").rlike(r"\}\s*\]\s*$"),
+            & F.col("_dec_text").rlike(r"\}\s*\]\s*$"),
             F.lit(False),
-        ).alias("_ok"),
+        ).alias("_dec_ok"),
         *[_field(doc, name).alias(alias) for name, alias in _FIELDS],
     )
     staged = staged.select(
         "*", *[json_kind(F.col(alias)).alias(f"{alias}_kind") for _, alias in _FIELDS]
     )
-    ok = F.col("_ok")
+    ok = F.col("_dec_ok")
     fields = F.struct(
         ok.alias("envelope_ok"),
-        F.when(ok & is_string_kind(F.col("_sym_kind")), F.try_variant_get("_sym", "$", "string")).alias("symbol"),
-        F.when(ok, json_number(F.col("_price"), F.col("_price_kind"))).alias("price"),
-        F.when(ok & is_string_kind(F.col("_time_kind")), F.try_variant_get("_time", "$", "string")).alias(
+        F.when(ok & is_string_kind(F.col("_dec_sym_kind")), F.try_variant_get("_dec_sym", "$", "string")).alias("symbol"),
+        F.when(ok, json_number(F.col("_dec_price"), F.col("_dec_price_kind"))).alias("price"),
+        F.when(ok & is_string_kind(F.col("_dec_time_kind")), F.try_variant_get("_dec_time", "$", "string")).alias(
             "last_trade_time"
         ),
     )
