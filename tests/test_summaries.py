@@ -54,3 +54,14 @@ def test_summary_payload_has_exactly_four_fields(spark):
 
     row = summarize(_valid(spark)).first()
     assert set(json.loads(row.value)) == {"symbol", "last_trade_time", "last_sample_time", "average"}
+
+
+def test_whole_feed_equals_per_symbol_on_one_symbol(spark):
+    from tests.helpers import SUMMARY_ROWS
+
+    rows = [r for r in SUMMARY_ROWS if r[2] == "AAA"]
+    valid = _valid(spark, rows)
+    cols = ["window_start", "symbol", "n_records", "average", "last_trade_time", "last_sample_time", "value"]
+    single = sorted(tuple(r) for r in summarize(valid, by_symbol=False).select(*cols).collect())
+    per_symbol = sorted(tuple(r) for r in summarize(valid).select(*cols).collect())
+    assert single == per_symbol
