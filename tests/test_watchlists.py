@@ -1,9 +1,5 @@
 """Watch intervals, routing and bounded chart series on hand-made clicks."""
 
-import datetime as dt
-
-from pyspark.sql import functions as F
-
 from tests.helpers import at, commands
 from tickwise.operators.series import current_series, interval_series, last_n, route_points
 from tickwise.operators.watchlists import command_outcomes, open_intervals, watch_intervals

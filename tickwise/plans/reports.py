@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.times import seconds_between, truncate_hour
-from tickwise.operators.quotes import one_per_seq, with_reject_reason
+from tickwise.operators.quotes import with_reject_reason
 from tickwise.operators.ranking import top_k
 from tickwise.operators.sequences import gaps_over, running_high_mark
 from tickwise.plans.quotes import decoded_messages, valid_quote_rows
