@@ -115,3 +115,28 @@ def test_restart_resumes_without_loss_or_repeat(spark, workdir):
     valid, _ = split_invalid(decode_quotes(everything), need_time=False)
     cols = ["window_start", "symbol", "n_records", "average", "last_trade_time"]
     assert rows(live, cols) == rows(summarize(valid), cols)
+
+
+def test_empty_topics_give_empty_results(spark, small, workdir):
+    """Every live job reads back an empty result when nothing has arrived."""
+    from tickwise.schemas import CHANNEL_MESSAGE
+
+    root = f"{workdir}/tables"
+    spark.createDataFrame([], MESSAGE).write.parquet(f"{root}/quote_messages.parquet")
+    spark.createDataFrame([], CHANNEL_MESSAGE).write.parquet(f"{root}/summary_feed.parquet")
+    spark.read.parquet(f"{small}/watch_commands.parquet").write.parquet(f"{root}/watch_commands.parquet")
+    jobs = [
+        live_quotes.quote_summary_stream, live_quotes.quote_summary_stream_single, live_quotes.stream_minute_summary,
+        live_quotes.stream_reject_counts, live_quotes.stream_price_board, live_quotes.quote_quarantine_stream,
+        live_quotes.stream_dedup_messages, live_quotes.trade_persist_stream, live_charts.summary_relay,
+        live_charts.stream_route_points,
+    ]
+    for i, job in enumerate(jobs):
+        assert job(spark, root, out=f"{workdir}/out{i}").count() == 0, job.__name__
+    chart = live_charts.viewer_chart_stream(spark, root, out=f"{workdir}/chart")
+    assert chart.count() == chart.where(F.size("values") == 0).count() > 0
+
+
+def test_persist_rerun_keeps_the_table(spark, small, workdir):
+    first = rows(live_quotes.trade_persist_stream(spark, small, out=workdir))
+    assert first and rows(live_quotes.trade_persist_stream(spark, small, out=workdir)) == first

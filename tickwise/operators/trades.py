@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwise.schemas import TRADE
+
 TRADE_COLUMNS = ["stock_symbol", "trade_time", "trade_price", "seq", "trade_date"]
 TRADE_KEY = ["stock_symbol", "trade_time"]
 
@@ -66,7 +68,7 @@ def write_trade_table(trades: DataFrame, path: str) -> None:
 
 def read_trade_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a trade table, resolving every key to its last write."""
-    return latest_trades(spark.read.parquet(path))
+    return latest_trades(spark.read.schema(TRADE).parquet(path))
 
 
 def ensure_trade_table(spark: SparkSession, database: str, table: str, location: str) -> None:

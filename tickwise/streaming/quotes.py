@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tickwise.operators.quotes import decode_quotes, with_reject_reason
 from tickwise.operators.summaries import summarize_stream
 from tickwise.operators.trades import ensure_trade_table, read_trade_table, to_trades
+from tickwise.schemas import TRADE
 from tickwise.session import new_work_dir, prepare
 from tickwise.sources.topics import read_topic_stream
 from tickwise.streaming.runner import (
@@ -25,6 +26,7 @@ from tickwise.streaming.runner import (
     dropped_by_watermark,
     read_upsert_log,
     run_available,
+    seed_batches,
     upsert_log,
 )
 
@@ -166,6 +168,8 @@ def quote_quarantine_stream(spark: SparkSession, root: str, out: str | None = No
         ).parquet(f"{base}/quarantine/_batch={batch_id}")
         batch.unpersist()
 
+    seed_batches(tagged, f"{base}/clean", tagged.drop("reason", "value").schema)
+    seed_batches(tagged, f"{base}/quarantine", tagged.select("seq", "arrival_ts", "reason", "value").schema)
     run_available(tagged.writeStream.outputMode("append").foreachBatch(write_batch), f"{base}/_checkpoints/split")
     clean = spark.read.parquet(f"{base}/clean").select(
         "seq", "arrival_ts", F.lit(None).cast("string").alias("reason"), "symbol", "price", "trade_time"
@@ -185,7 +189,7 @@ def stream_dedup_messages(spark: SparkSession, root: str, out: str | None = None
     messages = read_topic_stream(spark, root, "quote_messages")
     once = messages.withWatermark("arrival_ts", watermark).dropDuplicatesWithinWatermark(["seq"])
     run_available(append_folder(once, f"{base}/messages"), f"{base}/_checkpoints/messages")
-    return spark.read.parquet(f"{base}/messages").select("seq", "arrival_ts", "value")
+    return spark.read.schema(once.schema).parquet(f"{base}/messages").select("seq", "arrival_ts", "value")
 
 
 def trade_persist_stream(
@@ -203,6 +207,7 @@ def trade_persist_stream(
     """
     base = out or new_work_dir(spark, "trade-persist-stream")
     path = f"{base}/trades"
+    spark.createDataFrame([], TRADE).write.mode("ignore").partitionBy("trade_date").parquet(path)
     ensure_trade_table(spark, database, table, path)
     tagged = _tagged_stream(spark, root, True, None, False)
     _quarantine(tagged, base, DEFAULT_WATERMARK)

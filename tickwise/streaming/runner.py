@@ -26,7 +26,19 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     return q
 
 
+def _seed(df: DataFrame, path: str) -> None:
+    """Write an empty file with the stream's schema, only when ``path`` does not
+    exist yet, so the sink reads back as an empty table before any batch has
+    committed (for example, an empty topic). A restart leaves the folder as it
+    is. A file sink's commit log makes readers skip the file afterwards, and an
+    upsert log's ``_batch=-1`` folder is older than every real batch."""
+    df.sparkSession.createDataFrame([], df.schema).write.mode("ignore").parquet(path)
+
+
 def append_folder(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataStreamWriter:
+    """The file sink: exactly-once appends, tracked in ``_spark_metadata``."""
+    if not partition_by:
+        _seed(df, f"{path}")
     writer = df.writeStream.format("parquet").option("path", path).outputMode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -57,9 +69,18 @@ def upsert_log(df: DataFrame, path: str, output_mode: str = "update") -> DataStr
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
 
+    seed_batches(df, path)
     return df.writeStream.outputMode(output_mode).foreachBatch(write_batch)
 
 
+def seed_batches(df: DataFrame, path: str, schema=None) -> None:
+    """Give a per-batch folder sink an empty ``_batch=-1`` folder."""
+    if schema is not None:
+        df.sparkSession.createDataFrame([], schema).write.mode("ignore").parquet(f"{path}/{BATCH_COLUMN}=-1")
+    else:
+        _seed(df, f"{path}/{BATCH_COLUMN}=-1")
+
+
 def read_upsert_log(spark: SparkSession, path: str, keys: list[str], columns: list[str]) -> DataFrame:
     """The current rows of an upsert log: per key, the row of the latest batch."""
     log = spark.read.parquet(path)
