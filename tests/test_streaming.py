@@ -28,7 +28,7 @@ def test_summary_stream_equals_batch(spark, small, workdir):
     live = live_quotes.quote_summary_stream(spark, small, out=workdir)
     cols = ["window_start", "symbol", "n_records", "average", "last_trade_time", "last_sample_time"]
     assert rows(live, cols) == rows(quotes.summaries(spark, small), cols)
-    assert spark.read.parquet(f"{workdir}/dropped").first().n_dropped == 0
+    assert spark.read.parquet(f"{workdir}/dropped").agg(F.sum("n_dropped")).first()[0] == 0
 
 
 def test_whole_feed_stream_equals_batch(spark, small, workdir):

@@ -73,7 +73,8 @@ def quote_summary_stream(
     first appears and again whenever a later batch changes it, and its state is
     dropped once the watermark passes the window's end. The summary folder is
     an upsert log; the result holds each window's final summary. The number of
-    quotes dropped behind the watermark is written to ``<out>/dropped``.
+    quotes dropped behind the watermark is appended to ``<out>/dropped``, one
+    row per run.
     """
     base = out or new_work_dir(spark, "quote-summary-stream")
     tagged = _tagged_stream(spark, root, False, max_files_per_trigger, topic_folder)
@@ -81,9 +82,10 @@ def quote_summary_stream(
     valid = tagged.where(F.col("reason").isNull()).select("seq", "arrival_ts", "symbol", "price", "last_trade_time")
     summary = summarize_stream(valid, window=window, by_symbol=by_symbol, watermark=watermark)
     q = run_available(upsert_log(summary.select(*SUMMARY_COLUMNS), f"{base}/summaries"), f"{base}/_checkpoints/summaries")
-    spark.createDataFrame([(dropped_by_watermark(q),)], "n_dropped long").write.mode("overwrite").parquet(
-        f"{base}/dropped"
-    )
+    # one row per run; the total over runs is the stream's drop count
+    spark.createDataFrame([(q.runId, dropped_by_watermark(q))], "run_id string, n_dropped long").write.mode(
+        "append"
+    ).parquet(f"{base}/dropped")
     keys = ["window_start", "symbol"] if by_symbol else ["window_start"]
     return read_upsert_log(spark, f"{base}/summaries", keys, SUMMARY_COLUMNS)
 
@@ -147,8 +149,9 @@ def quote_quarantine_stream(spark: SparkSession, root: str, out: str | None = No
     """Split the quote stream into a clean quote sink and a quarantine sink.
 
     One query writes both sinks from each micro-batch (the batch is cached
-    for the two writes); each batch replaces its own folders if it is
-    replayed, so a restart never writes a message twice.
+    for the two writes). A batch replayed after a failure appends the same
+    rows again, which readers drop, so a restart never yields a message twice
+    and nothing is ever deleted.
     """
     base = out or new_work_dir(spark, "quote-quarantine-stream")
     tagged = (
@@ -160,11 +163,11 @@ def quote_quarantine_stream(spark: SparkSession, root: str, out: str | None = No
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        batch.where(F.col("reason").isNull()).drop("reason", "value").write.mode("overwrite").parquet(
+        batch.where(F.col("reason").isNull()).drop("reason", "value").write.mode("append").parquet(
             f"{base}/clean/_batch={batch_id}"
         )
         batch.where(F.col("reason").isNotNull()).select("seq", "arrival_ts", "reason", "value").write.mode(
-            "overwrite"
+            "append"
         ).parquet(f"{base}/quarantine/_batch={batch_id}")
         batch.unpersist()
 
@@ -178,7 +181,7 @@ def quote_quarantine_stream(spark: SparkSession, root: str, out: str | None = No
         "seq", "arrival_ts", "reason", F.lit(None).cast("string").alias("symbol"),
         F.lit(None).cast("double").alias("price"), F.lit(None).cast("timestamp").alias("trade_time"),
     )
-    return clean.unionByName(rejected)
+    return clean.unionByName(rejected).distinct()
 
 
 def stream_dedup_messages(spark: SparkSession, root: str, out: str | None = None,

@@ -4,10 +4,11 @@ Two sink shapes are used:
 
 * append folders (the file sink): each row is written once, exactly once
   across restarts thanks to the sink's commit log;
-* upsert logs, for update-mode aggregates: every micro-batch writes the rows
-  it changed into its own ``_batch=<id>`` folder, replacing that folder if the
-  batch is replayed after a failure, and a reader resolves each key to its
-  row from the latest batch.
+* upsert logs, for update-mode aggregates: every micro-batch appends the rows
+  it changed to its own ``_batch=<id>`` folder, and a reader resolves each
+  key to its row from the latest batch. A batch replayed after a failure
+  appends the same rows again, which the per-key resolution absorbs, so no
+  sink file is ever deleted or overwritten.
 """
 
 from __future__ import annotations
@@ -67,7 +68,7 @@ def upsert_log(df: DataFrame, path: str, output_mode: str = "update") -> DataStr
     """A writer that records each micro-batch's changed rows in ``_batch=<id>``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+        batch.write.mode("append").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
 
     seed_batches(df, path)
     return df.writeStream.outputMode(output_mode).foreachBatch(write_batch)
