@@ -32,3 +32,12 @@ def json_number(value: Column, kind: Column | None = None) -> Column:
         F.when(is_number_kind(kind), _finite(F.try_variant_get(value, "$", "double")))
         .when(is_string_kind(kind), decimal_text_to_double(F.try_variant_get(value, "$", "string")))
     )
+
+
+def json_number_text(value: Column) -> Column:
+    """Same result as ``json_number`` without inspecting the JSON type: a
+    variant's text form is the number itself for a JSON number (``Infinity``
+    for one out of range, which does not match), the string for a JSON string,
+    and ``true``, ``{...}`` or ``[...]`` for anything else, so one decimal-text
+    test covers every case."""
+    return decimal_text_to_double(F.try_variant_get(value, "$", "string"))

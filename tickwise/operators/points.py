@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.functions.json import is_string_kind, json_kind, strict_json_document, utf8_text, wrapped_single
-from tickwise.functions.numbers import json_number
+from tickwise.functions.numbers import json_number_text
 from tickwise.functions.times import parse_utc_second_strict, time_of_day_label
 
 CHART_CHANNEL = "price-averages"
@@ -37,7 +37,8 @@ def decode_points(messages: DataFrame) -> DataFrame:
         "value",
         F.coalesce(
             wrapped_single(doc)
-            & json_kind(F.try_variant_get(doc, "$[0]", "variant")).startswith("OBJECT")
+            # an object casts to an empty struct; anything else gives null
+            & F.try_variant_get(doc, "$[0]", "struct<>").isNotNull()
             & F.col("_dec_text").rlike(r"\}\s*$"),
             F.lit(False),
         ).alias("_dec_ok"),
@@ -49,7 +50,6 @@ def decode_points(messages: DataFrame) -> DataFrame:
         "*",
         json_kind(F.col("_dec_sym")).alias("_dec_sym_kind"),
         json_kind(F.col("_dec_time")).alias("_dec_time_kind"),
-        json_kind(F.col("_dec_avg")).alias("_dec_avg_kind"),
     )
     ok = F.col("_dec_ok")
     symbol = F.when(ok & is_string_kind(F.col("_dec_sym_kind")), F.try_variant_get("_dec_sym", "$", "string"))
@@ -58,7 +58,7 @@ def decode_points(messages: DataFrame) -> DataFrame:
         ok.alias("json_ok"),
         symbol.alias("symbol"),
         parse_utc_second_strict(time_text).alias("x"),
-        F.when(ok, json_number(F.col("_dec_avg"), F.col("_dec_avg_kind"))).alias("y"),
+        F.when(ok, json_number_text(F.col("_dec_avg"))).alias("y"),
     )
     # one-row generator: keeps later filters from re-parsing the payload
     out = staged.select(*keep, "value", F.inline(F.array(fields)))

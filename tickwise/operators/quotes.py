@@ -18,7 +18,7 @@ from tickwise.functions.json import (
     utf8_text,
     wrapped_single,
 )
-from tickwise.functions.numbers import json_number
+from tickwise.functions.numbers import json_number_text
 from tickwise.functions.times import parse_utc_second
 
 # Rejection reasons, in the order they are checked.
@@ -62,14 +62,16 @@ def decode_quotes(messages: DataFrame) -> DataFrame:
         ).alias("_dec_ok"),
         *[_field(doc, name).alias(alias) for name, alias in _FIELDS],
     )
+    # only the symbol and the time need their JSON type; a price's text form
+    # already tells a finite number or plain decimal text from anything else
     staged = staged.select(
-        "*", *[json_kind(F.col(alias)).alias(f"{alias}_kind") for _, alias in _FIELDS]
+        "*", *[json_kind(F.col(alias)).alias(f"{alias}_kind") for alias in ["_dec_sym", "_dec_time"]]
     )
     ok = F.col("_dec_ok")
     fields = F.struct(
         ok.alias("envelope_ok"),
         F.when(ok & is_string_kind(F.col("_dec_sym_kind")), F.try_variant_get("_dec_sym", "$", "string")).alias("symbol"),
-        F.when(ok, json_number(F.col("_dec_price"), F.col("_dec_price_kind"))).alias("price"),
+        F.when(ok, json_number_text(F.col("_dec_price"))).alias("price"),
         F.when(ok & is_string_kind(F.col("_dec_time_kind")), F.try_variant_get("_dec_time", "$", "string")).alias(
             "last_trade_time"
         ),
