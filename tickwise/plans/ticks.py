@@ -20,12 +20,18 @@ def _priced_ticks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_text(price):
-    """Decimal text for a price that reads back as exactly the same double:
-    plain notation where 17 decimals carry it exactly, otherwise Spark's own
-    shortest text (which switches to an exponent for very small values)."""
+    """Decimal text for a price that reads back as exactly the same double.
+
+    Spark's own shortest text is plain decimal except for very small or very
+    large values, where it switches to an exponent; only those rows are
+    rewritten in plain notation (when 17 decimals carry them exactly), so the
+    slower formatting runs on almost no rows.
+    """
+    shortest = price.cast("string")
     plain = F.regexp_replace(F.format_string("%.17f", price), r"(\.[0-9]*?)0+$", "$1")
     plain = F.regexp_replace(plain, r"\.$", "")
-    return F.when(plain.try_cast("double") == price, plain).otherwise(price.cast("string"))
+    exact_plain = F.when(plain.try_cast("double") == price, plain).otherwise(shortest)
+    return F.when(shortest.contains("E"), exact_plain).otherwise(shortest)
 
 
 def quote_ingest(spark: SparkSession, root: str, topic_out: str | None = None, every_seconds: int = 1) -> DataFrame:
