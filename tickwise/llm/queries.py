@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwise.llm import decontamination, mixing, quality, sharding, simhash
+from tickwise.llm import (
+    chat, decontamination, licenses, line_runs, mixing, quality, secrets, sharding, simhash, tokens,
+)
 from tickwise.llm.corpus import read
 
 
@@ -26,3 +28,23 @@ def mixture(spark: SparkSession, root: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return simhash.near_duplicate_groups(read(spark, root, "documents"))
+
+
+def repaired_chats(spark: SparkSession, root: str) -> DataFrame:
+    return chat.repair_roles(read(spark, root, "conversations"))
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    return secrets.secret_spans(read(spark, root, "documents"))
+
+
+def license_matches(spark: SparkSession, root: str) -> DataFrame:
+    return licenses.license_matches(read(spark, root, "documents"))
+
+
+def token_counts(spark: SparkSession, root: str) -> DataFrame:
+    return tokens.token_counts(read(spark, root, "documents"), tokens.read_pieces())
+
+
+def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
+    return line_runs.without_repeated_runs(read(spark, root, "documents"))
