@@ -29,6 +29,8 @@ CASES = [
      "bad_envelope", None),
     ("trailing text", quote_payload("AAA", "1", GOOD_TIME) + b" xyz", "bad_envelope", None),
     ("trailing bracket", quote_payload("AAA", "1", GOOD_TIME) + b"]", "bad_envelope", None),
+    ("text between brackets", quote_payload("AAA", "1", GOOD_TIME) + b"] junk }]", "bad_envelope", None),
+    ("infinite price", quote_payload("AAA", "1e400", GOOD_TIME), "bad_price", None),
     ("second not object", b'[{"StockSymbol":"AAA","LastTradePrice":"1","LastTradeDateTime":"2017-04-28T15:59:58Z"},3]',
      "bad_envelope", None),
     ("thousands", quote_payload("AAA", "1,234.50", GOOD_TIME), "bad_price", None),

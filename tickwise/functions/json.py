@@ -2,10 +2,10 @@
 
 ``try_parse_json`` already rejects single quotes, ``NaN`` tokens, leading
 zeros and unquoted names, but it stops reading after the first complete value.
-To see text that follows the value, the payload is parsed inside a one-element
-array wrapper: junk after the value then breaks the wrapper, or shows up as a
-second element. The parsed value is element 0 of the wrapper, so each payload
-is parsed once.
+To see text that follows the value, the payload is parsed inside an array with
+an end mark behind it. Junk after the value breaks the array, closes it before
+the mark, or moves the mark. The parsed value is element 0, so each payload is
+parsed once.
 """
 
 from __future__ import annotations
@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: Follows each payload in its wrapper.
+END_MARK = "\u0003end of payload"
+
 
 def utf8_text(binary: Column) -> Column:
     """Binary payload as text, or null when the bytes are not valid UTF-8."""
@@ -20,17 +23,17 @@ def utf8_text(binary: Column) -> Column:
 
 
 def strict_json_document(text: Column) -> Column:
-    """Parse ``text`` into a wrapper variant ``[value]``; null when unparsable.
+    """Parse ``text`` into a wrapper variant ``[value, END_MARK]``; null when unparsable.
 
     Use ``wrapped_single`` on the result to require that the text held exactly
     one JSON value, and ``$[0]...`` paths to read the value itself.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"\\u0003end of payload"]')))
 
 
 def wrapped_single(doc: Column) -> Column:
     """True when the wrapper holds one value, so nothing followed it but blanks."""
-    return doc.isNotNull() & F.try_variant_get(doc, "$[1]", "variant").isNull()
+    return doc.isNotNull() & F.coalesce(F.try_variant_get(doc, "$[1]", "string") == END_MARK, F.lit(False))
 
 
 def all_objects(array_value: Column) -> Column:
@@ -55,15 +58,3 @@ def is_string_kind(kind: Column) -> Column:
 def is_number_kind(kind: Column) -> Column:
     """``kind`` is a ``json_kind`` result naming a JSON number."""
     return F.coalesce(kind.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"), F.lit(False))
-
-
-def is_json_string(value: Column) -> Column:
-    return is_string_kind(json_kind(value))
-
-
-def is_json_number(value: Column) -> Column:
-    return is_number_kind(json_kind(value))
-
-
-def is_json_object(value: Column) -> Column:
-    return F.coalesce(json_kind(value).startswith("OBJECT"), F.lit(False))

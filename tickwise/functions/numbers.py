@@ -20,7 +20,7 @@ def _finite(value: Column) -> Column:
 def decimal_text_to_double(text: Column) -> Column:
     """Text that is a plain decimal number after trimming blanks, as a double."""
     trimmed = F.trim(text)
-    return F.when(trimmed.rlike(DECIMAL_TEXT), trimmed.try_cast("double"))
+    return _finite(F.when(trimmed.rlike(DECIMAL_TEXT), trimmed.try_cast("double")))
 
 
 def json_number(value: Column, kind: Column | None = None) -> Column:

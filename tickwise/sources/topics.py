@@ -37,8 +37,8 @@ def read_topic_stream(
 ) -> DataFrame:
     """Read a stored topic as a stream.
 
-    With ``as_folder=False`` the topic is the single file ``<root>/<name>.parquet``
-    (other tables in the same folder are ignored); with ``as_folder=True``,
+    With ``as_folder=False`` the topic is ``<root>/<name>.parquet``, one file or a
+    folder of them (other tables beside it are ignored); with ``as_folder=True``,
     ``root`` is a folder holding only the topic's segment files, read in the
     order they landed.
 
@@ -51,7 +51,8 @@ def read_topic_stream(
     if as_folder:
         stream = reader.parquet(base)
     else:
-        stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
+        # a pattern matches a single file as well as a folder of that name
+        stream = reader.parquet(f"{base}/{name}.parque[t]")
     if spread:
         stream = stream.repartition(spark.sparkContext.defaultParallelism)
     return stream
@@ -66,8 +67,7 @@ def read_kafka_stream(
 ) -> DataFrame:
     """Subscribe to a Kafka topic and expose it with the message schema.
 
-    ``seq`` is the record offset, which is a total order when the topic has one
-    partition or is keyed by symbol; ``arrival_ts`` is the broker timestamp.
+    See ``kafka_messages`` for the columns.
     Use ``starting_offsets="earliest"`` to replay a topic from its beginning.
     """
     raw = (
@@ -78,8 +78,18 @@ def read_kafka_stream(
         .option("minPartitions", str(min_partitions or spark.sparkContext.defaultParallelism))
         .load()
     )
-    return raw.select(
-        F.col("offset").alias("seq"),
+    return kafka_messages(raw)
+
+
+def kafka_messages(records: DataFrame) -> DataFrame:
+    """Kafka records with the message schema.
+
+    ``seq`` combines partition and offset, so it is unique in the topic and
+    ordered within a partition; messages of one symbol are ordered when the
+    topic is keyed by symbol. ``arrival_ts`` is the broker timestamp.
+    """
+    return records.select(
+        (F.shiftleft(F.col("partition").cast("long"), 44) + F.col("offset")).alias("seq"),
         F.col("timestamp").alias("arrival_ts"),
         F.col("value"),
     )

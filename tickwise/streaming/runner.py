@@ -22,6 +22,8 @@ BATCH_COLUMN = "_batch"
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     """Process everything available now, then stop; resumes from ``checkpoint``."""
+    # drop counts are summed over the progress reports, so a long catch-up must keep them all
+    SparkSession.active().conf.set("spark.sql.streaming.numRecentProgressUpdates", "100000")
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     return q
