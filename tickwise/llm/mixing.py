@@ -54,10 +54,11 @@ def tilts(cells: DataFrame, targets: DataFrame, cap: int = 3, most_steps: int =
     for _ in range(most_steps):
         c, s = cells.alias("c"), state.alias("s")
         x = F.col("size") / F.col("mean")
-        rate = F.exp(F.least(F.col("tilt") * x, F.log(F.lit(float(cap)))))
+        power, most = F.col("tilt") * x, F.log(F.lit(float(cap)))
+        rate = F.exp(F.least(power, most))
         mass = F.col("n") * F.col("size") * rate
         sums = c.join(s, F.expr("c.source <=> s.source")).groupBy("s.source", "target", "mean", "low", "high", "tilt").agg(
-            F.sum(mass).alias("got"), F.sum(F.when(rate < cap, mass * x).otherwise(0.0)).alias("slope"))
+            F.sum(mass).alias("got"), F.sum(F.when(power < most, mass * x).otherwise(0.0)).alias("slope"))
         off = F.abs(F.col("got") / F.col("target") - 1)
         low = F.when(F.col("got") < F.col("target"), F.col("tilt")).otherwise(F.col("low"))
         high = F.when(F.col("got") > F.col("target"), F.col("tilt")).otherwise(F.col("high"))
