@@ -41,13 +41,16 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def numbered(df: DataFrame, by: list[str], key: str, slot: str, parts: int = 1024) -> DataFrame:
+def numbered(
+    df: DataFrame, by: list[str], key: str, slot: str, parts: int = 1024, groups: DataFrame | None = None
+) -> DataFrame:
     """Number the rows of each group from 0 without gaps, in hash order of ``key``.
 
     A group is cut into ``parts`` pieces by the key's hash; rows are ranked
     within their piece and raised by the size of the pieces before it, so a
     group that holds most of the table spreads over many tasks. ``by`` columns
-    must not be null.
+    must not be null. ``groups`` may hold one row of further columns per group;
+    they travel with the pieces' starts, so a large group stays spread.
     """
     cut = df.withColumn("_piece", F.pmod(F.xxhash64(F.lit(7), key), F.lit(parts)))
     before = Window.partitionBy(*by).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
@@ -55,6 +58,8 @@ def numbered(df: DataFrame, by: list[str], key: str, slot: str, parts: int = 102
         cut.groupBy(*by, "_piece").agg(F.count("*").alias("_rows"))
         .select(*by, "_piece", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
     )
+    if groups is not None:
+        starts = starts.join(groups, by)
     inside = Window.partitionBy(*by, "_piece").orderBy(F.xxhash64(key), key)
     return (
         cut.withColumn("_rank", F.row_number().over(inside) - 1)

@@ -94,10 +94,10 @@ def mix(docs: DataFrame, cap: int = 3) -> DataFrame:
         return cells.assign(copies=copies)[["source", "size", "n", "copies"]]
 
     counts = rated.groupBy("source").applyInPandas(whole, "source string, size long, n long, copies long")
-    counts = stored(counts.select(F.to_json(F.struct("source", "size")).alias("cell"), "n", "copies"), "copies")
-    ranked = numbered(sized.withColumn("cell", F.to_json(F.struct("source", "size"))), ["cell"], "doc_id", "slot", parts=64)
-    taken = ranked.join(counts, "cell").withColumn(
-        "copies", F.floor(F.col("copies") / F.col("n")) + (F.col("slot") < F.col("copies") % F.col("n")).cast("long"))
     totals = targets.select(F.col("source").alias("of"), "source_size", "target")
-    return taken.join(totals, F.col("source").eqNullSafe(F.col("of"))).select(
+    cell = F.to_json(F.struct("source", "size")).alias("cell")
+    counts = counts.join(totals, F.col("source").eqNullSafe(F.col("of"))).select(cell, "n", "copies", "source_size", "target")
+    ranked = numbered(sized.select("doc_id", "size", cell), ["cell"], "doc_id", "slot", parts=64, groups=stored(counts, "copies"))
+    copies = F.floor(F.col("copies") / F.col("n")) + (F.col("slot") < F.col("copies") % F.col("n")).cast("long")
+    return ranked.withColumn("copies", copies).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
