@@ -35,10 +35,15 @@ def decontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or drop documents so that sources meet their target weights."""
-    copies = stored(mixing.mix(docs).where("copies > 0").select(F.col("doc_id").alias("of"), "copies"), "copies")
-    repeated = docs.join(copies, docs["doc_id"].eqNullSafe(copies["of"]))
-    return repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*[docs[c] for c in docs.columns])
+    """Repeat or drop documents so that sources meet their target weights.
+
+    Rows that share an id are all repeated as often as the most repeated of them.
+    """
+    taken = mixing.mix(docs).groupBy("doc_id").agg(F.max("copies").alias("n")).where("n > 0")
+    taken = stored(taken.select(F.struct("doc_id", "n").alias("_taken")), "copies")
+    repeated = docs.join(taken, docs["doc_id"].eqNullSafe(F.col("_taken.doc_id")))
+    times = F.explode(F.sequence(F.lit(1), F.col("_taken.n").cast("int"))).alias("_copy")
+    return repeated.select(*[docs[c] for c in docs.columns], times).drop("_copy")
 
 
 def sharded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
