@@ -98,7 +98,7 @@ def robust_estimates(stats: DataFrame, steps: int = 4) -> DataFrame:
     )
     for _ in range(steps):
         near = stats.join(stored(_precision(estimates, names), "estimates"), "group").withColumn("d", _distance(len(names)))
-        limits = near.groupBy("group").agg(F.percentile_approx("d", CORE, 1000).alias("limit"))
+        limits = stored(near.groupBy("group").agg(F.percentile_approx("d", CORE, 1000).alias("limit")), "limits")
         core = near.select("group", "d", *names).join(limits, "group").where("d <= limit")
         estimates = core.groupBy("group").agg(
             *[F.avg(n).alias(f"m_{i}") for i, n in enumerate(names)],
