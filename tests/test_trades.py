@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from tickwise.operators.trades import latest_trades, read_trade_table, upsert_trades, write_trade_table
+from tickwise.operators.trades import latest_trades, read_trade_table, store_trades, upsert_trades, write_trade_table
 from tickwise.schemas import TRADE
 
 U = dt.timezone.utc
@@ -74,3 +74,11 @@ def test_backfill_quarantines_and_lays_out_by_date(spark, data_root, workdir):
         assert keys == sorted(keys)
     again = latest_trades(table)
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, table.collect()), key=repr)
+
+
+def test_named_table_reads_last_writes_after_every_run(spark):
+    store_trades(_df(spark, WRITES[:3]), "named_table_test", "trades")
+    assert len(_as_dict(spark.table("named_table_test.trades"))) == 3
+    for _ in range(2):  # a repeated run changes nothing
+        store_trades(_df(spark, WRITES[3:]), "named_table_test", "trades")
+        assert _as_dict(spark.table("named_table_test.trades")) == EXPECTED

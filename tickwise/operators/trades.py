@@ -35,12 +35,11 @@ def latest_trades(trades: DataFrame) -> DataFrame:
     An aggregate with partial (map-side) combining, so repeated writes of a
     busy key are reduced before the shuffle.
     """
-    winner = F.max_by(F.struct("trade_price", "trade_date"), "seq")
+    last = lambda column: F.max_by(column, "seq").alias(column)
     return (
         trades.groupBy(*TRADE_KEY)
-        .agg(winner.alias("_w"), F.max("seq").alias("seq"))
-        .select("stock_symbol", "trade_time", F.col("_w.trade_price").alias("trade_price"), "seq",
-                F.col("_w.trade_date").alias("trade_date"))
+        .agg(last("trade_price"), last("trade_date"), F.max("seq").alias("last_seq"))
+        .select(*TRADE_KEY, "trade_price", F.col("last_seq").alias("seq"), "trade_date")
     )
 
 
@@ -81,3 +80,28 @@ def ensure_trade_table(spark: SparkSession, database: str, table: str, location:
         ) USING parquet PARTITIONED BY (trade_date) LOCATION '{location}'
         """
     )
+
+
+def store_trades(trades: DataFrame, database: str, table: str) -> None:
+    """Append writes to the named trade table; create it in the warehouse only if missing.
+
+    ``<table>_writes`` holds every write, partitioned by date. ``<table>`` is
+    what users read: a view giving each key's last write, so a run that is
+    repeated changes nothing.
+    """
+    spark, name = trades.sparkSession, f"`{database}`.`{table}`"
+    writes = f"`{database}`.`{table}_writes`"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {writes} (stock_symbol STRING, trade_time TIMESTAMP, trade_price FLOAT, "
+        "seq BIGINT, trade_date DATE) USING parquet PARTITIONED BY (trade_date)"
+    )
+    cluster_trades(trades.select(*TRADE_COLUMNS)).write.mode("append").insertInto(writes)
+    spark.sql(
+        f"""
+        CREATE VIEW IF NOT EXISTS {name} AS
+        SELECT stock_symbol, trade_time, max_by(trade_price, seq) AS trade_price, max(seq) AS seq,
+               max_by(trade_date, seq) AS trade_date
+        FROM {writes} GROUP BY stock_symbol, trade_time
+        """
+    )

@@ -420,3 +420,36 @@ SELECT pts.seq, pts.symbol, pts.x, pts.y AS feed_average, s.average AS recompute
        pts.y - s.average AS diff
 FROM pts JOIN s ON s.symbol = pts.symbol AND s.window_end = pts.x
 """
+
+DAILY_PRICE_CHANGE_SQL = """
+SELECT *, CASE WHEN previous_close <> 0
+               THEN 100 * (close::DOUBLE - previous_close::DOUBLE) / previous_close::DOUBLE END AS change_percent
+FROM (SELECT stock_symbol, trade_date, last_price AS close,
+             lag(trade_date) OVER d AS previous_date, lag(last_price) OVER d AS previous_close
+      FROM (""" + TRADE_DAILY_RANGE_SQL + """) WINDOW d AS (PARTITION BY stock_symbol ORDER BY trade_date))
+WHERE previous_date IS NOT NULL
+"""
+
+TRADE_TABLE_BY_NAME_SQL = """
+SELECT m.stock_symbol, m.trade_time, m.trade_price, m.seq, m.trade_date, b.trade_price AS price_before
+FROM (""" + TRADE_TABLE_BACKFILL_SQL + ") m LEFT JOIN (" + TRADE_HISTORY_COMPACTION_SQL + """) b
+  ON m.stock_symbol = b.stock_symbol AND m.trade_time = b.trade_time
+"""
+
+SUMMARY_LATE_DROPS_SQL = _with(QUOTE_DECODE_CTES) + """
+, marks AS (
+  SELECT seq, max(arrival_ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_mark FROM qm),
+w AS (
+  SELECT symbol, high_mark, to_timestamp(floor(epoch_us(arrival_ts) / 5000000) * 5) AS window_start
+  FROM vq_f JOIN marks USING (seq))
+SELECT window_start, window_start + INTERVAL 5 SECOND AS window_end, symbol, count(*) AS n_records,
+       count(*) FILTER (window_start + INTERVAL 5 SECOND <= high_mark - INTERVAL 10 SECOND) AS n_dropped
+FROM w GROUP BY window_start, symbol
+"""
+
+QUOTE_INGEST_ROUNDTRIP_SQL = """
+SELECT tick_id, min(symbol) AS symbol, min(price) AS price,
+       timezone('UTC', strptime(min(last_trade_time), '%Y-%m-%dT%H:%M:%SZ')) AS trade_time,
+       count(*) AS n_messages, count(*) AS n_equal
+FROM (""" + QUOTE_INGEST_SAMPLES_SQL + """) GROUP BY tick_id
+"""

@@ -11,7 +11,8 @@ from tickwise.operators.ranking import top_k
 from tickwise.operators.sequences import gaps_over, running_high_mark
 from tickwise.plans.quotes import decoded_messages, valid_quote_rows
 from tickwise.plans.watchlists import _with_fold_match
-from tickwise.session import prepare
+from tickwise.session import new_work_dir, prepare
+from tickwise.sources.sinks import write_and_read
 from tickwise.sources.tables import read_table
 from tickwise.sources.topics import read_topic
 
@@ -58,6 +59,26 @@ def late_quotes(spark: SparkSession, root: str, delay_seconds: float = 60.0) ->
     )
 
 
+def summary_late_drops(spark: SparkSession, root: str, delay_seconds: int = 10, window: str = "5 seconds") -> DataFrame:
+    """Per arrival window and symbol: valid quotes, and how many of them a live
+    summary drops whose watermark trails the latest arrival by ``delay_seconds``.
+
+    Lateness follows delivery order, so the result doesn't depend on how a
+    stream is cut into batches.
+    """
+    tagged = with_reject_reason(decoded_messages(spark, root), need_time=False)
+    once = tagged.select("seq", "arrival_ts", F.when(F.col("reason").isNull(), F.col("symbol")).alias("symbol")).distinct()
+    marked = running_high_mark(write_and_read(spark, once, new_work_dir(spark, "decoded-arrivals")), "seq", "arrival_ts")
+    late = F.col("w.end") <= F.col("high_mark") - F.make_dt_interval(secs=F.lit(delay_seconds))
+    return (
+        marked.where(F.col("symbol").isNotNull())
+        .withColumn("w", F.window("arrival_ts", window))
+        .groupBy("w", "symbol")
+        .agg(F.count(F.lit(1)).alias("n_records"), F.count_if(late).alias("n_dropped"))
+        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "symbol", "n_records", "n_dropped")
+    )
+
+
 def feed_gaps(spark: SparkSession, root: str, max_gap_seconds: float = 60.0) -> DataFrame:
     """Silences longer than ``max_gap_seconds`` in each symbol's valid quotes."""
     quotes = _valid_one_per_seq(spark, root, False, ["symbol", "arrival_ts"])

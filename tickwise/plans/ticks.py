@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.encode import encode_quote
 from tickwise.functions.times import iso_second_text
+from tickwise.operators.quotes import decode_quotes
 from tickwise.operators.sampling import sample_ticks
 from tickwise.operators.sequences import running_high_mark
 from tickwise.session import new_work_dir, prepare
@@ -72,6 +73,30 @@ def quote_ingest(spark: SparkSession, root: str, topic_out: str | None = None, e
     )
 
 
+def quote_ingest_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Decode the published ingest messages and compare them with their prints.
+
+    One row per sampled print: what its messages decode to, how many there
+    are, and how many equal the print in symbol, price and trade second.
+    """
+    messages = quote_ingest(spark, root).select(
+        F.lit(0).cast("long").alias("seq"), F.col("sample_ts").alias("arrival_ts"), "tick_id", F.col("value").cast("binary").alias("value")
+    )
+    decoded = decode_quotes(messages).groupBy("tick_id", "symbol", "price", "trade_time").agg(F.count(F.lit(1)).alias("n"))
+    prints = _priced_ticks(spark, root).select(
+        "tick_id", F.col("symbol").alias("print_symbol"), F.col("price").alias("print_price"),
+        F.date_trunc("second", "tick_ts").alias("print_time"),
+    )
+    equal = (
+        (F.col("symbol") == F.col("print_symbol")) & (F.col("price") == F.col("print_price"))
+        & (F.col("trade_time") == F.col("print_time"))
+    )
+    return decoded.join(prints, "tick_id").groupBy("tick_id").agg(
+        F.min("symbol").alias("symbol"), F.min("price").alias("price"), F.min("trade_time").alias("trade_time"),
+        F.sum("n").alias("n_messages"), F.sum(F.when(equal, F.col("n")).otherwise(0)).alias("n_equal"),
+    )
+
+
 def tick_price_board(spark: SparkSession, root: str) -> DataFrame:
     """Each symbol's latest priced print (greatest time, then larger id)."""
     latest = F.max_by(F.struct("tick_ts", "tick_id", "price"), F.struct("tick_ts", "tick_id"))

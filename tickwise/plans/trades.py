@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.operators.trades import (
     TRADE_COLUMNS,
     TRADE_KEY,
     latest_trades,
+    store_trades,
     to_trades,
     upsert_trades,
     write_trade_table,
 )
 from tickwise.plans.quotes import stage_decoded, valid_quote_rows
 from tickwise.session import new_work_dir, prepare
+from tickwise.sources.sinks import write_and_read
 from tickwise.sources.tables import read_table
 
 
@@ -106,6 +110,38 @@ def trade_daily_range(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def daily_price_change(spark: SparkSession, root: str) -> DataFrame:
+    """Each symbol's close per trading day and its change in percent from the
+    close of its previous trading day, however long ago. A symbol's first day
+    has no row; the change from a close of 0 is null."""
+    days = trade_daily_range(spark, root)
+    by_day = Window.partitionBy("stock_symbol").orderBy("trade_date")
+    paired = days.select(
+        "stock_symbol", "trade_date", F.col("last_price").alias("close"),
+        F.lag("trade_date").over(by_day).alias("previous_date"), F.lag("last_price").over(by_day).alias("previous_close"),
+    ).where(F.col("previous_date").isNotNull())
+    close, before = F.col("close").cast("double"), F.col("previous_close").cast("double")
+    return paired.withColumn("change_percent", F.try_divide(100 * (close - before), before))
+
+
+def trade_table_by_name(spark: SparkSession, root: str, database: str = "market", table: str | None = None) -> DataFrame:
+    """Load the existing trades into a named table, then add the quotes' trades
+    in a second run, and return what the name reads afterwards next to each
+    key's price before (null for new keys).
+
+    ``table`` defaults to a new name, so separate data never share a table.
+    Rejected messages go to a quarantine folder with their reason.
+    """
+    table = table or f"trades_{uuid.uuid4().hex}"
+    base = new_work_dir(spark, "trade-table-by-name")
+    store_trades(existing_trades(spark, root), database, table)
+    first = spark.table(f"{database}.{table}").select(*TRADE_KEY, F.col("trade_price").alias("price_before"))
+    before = write_and_read(spark, first, f"{base}/before")
+    staged = stage_decoded(spark, root, base, need_time=True)
+    store_trades(to_trades(staged.where(F.col("status") == "valid")), database, table)
+    return spark.table(f"{database}.{table}").join(before, TRADE_KEY, "left").select(*TRADE_COLUMNS, "price_before")
+
+
 def trade_partition_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per date partition of the merged table: rows, symbols, time range."""
     return merged_trades(spark, root).groupBy("trade_date").agg(
