@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -73,8 +75,9 @@ def repair_roles(turns: DataFrame, parts: int = 64) -> DataFrame:
     ordered by number, role and text (null first); null texts are empty.
 
     Ordered turns are cut into ``parts`` ranges, so a conversation of any
-    length spreads over tasks: each piece is first reduced to its 4 x 4 costs
-    between states, which fix the states at its ends.
+    length spreads over tasks. Only the first and last conversation of a piece
+    can go on in another one: these are first reduced to their 4 x 4 costs
+    between states, which fix the states at the piece's ends.
     """
     seen = sum((F.when(F.lower(F.trim("role")) == role, i + 1).otherwise(0) for i, role in enumerate(ROLES)), F.lit(0))
     order = ["conv_id", "turn", "role", "text", "row"]
@@ -86,8 +89,10 @@ def repair_roles(turns: DataFrame, parts: int = 64) -> DataFrame:
 
     def reduce(piece: pd.DataFrame) -> pd.DataFrame:
         piece = piece.sort_values("place")
+        conv = piece["conv_id"]
+        edges = piece[(conv == conv.iloc[0]) | (conv == conv.iloc[-1]) | conv.isna()]
         out = [(conv, block["piece"].iloc[0], block_costs(block["seen"].to_numpy()).ravel().tolist())
-               for conv, block in piece.groupby("conv_id", dropna=False, sort=False)]
+               for conv, block in edges.groupby("conv_id", dropna=False, sort=False)]
         return pd.DataFrame(out, columns=["conv_id", "piece", "costs"])
 
     def join_pieces(blocks: pd.DataFrame) -> pd.DataFrame:
@@ -96,22 +101,28 @@ def repair_roles(turns: DataFrame, parts: int = 64) -> DataFrame:
         return pd.DataFrame({"conv": blocks["conv_id"], "at": blocks["piece"], "start": [0, *ends[:-1]], "end": ends})
 
     def repair(piece: pd.DataFrame) -> pd.DataFrame:
-        done = []
-        for _, block in piece.sort_values("place").groupby("conv_id", dropna=False, sort=False):
-            start = int(block["start"].iloc[0])
-            path = best_path(COSTS[block["seen"].to_numpy()], start, int(block["end"].iloc[0]))
-            actions = [MOVES[s][a, b][1] for s, a, b in zip(block["seen"], [start, *path], path, strict=False)]
-            shown = []
-            for action, state, text in zip(actions, path, block["text"], strict=True):
-                added = action.partition("insert ")[2].partition(",")[0]
-                shown.append("\n" + text if action == "merge" else (f"<|{added}|>\n" if added else "") + f"<|{ROLES[state - 1]}|>\n{text}")
-            done.append(block.assign(role=[ROLES[s - 1] for s in path], action=actions, rendered=shown))
-        return pd.concat(done)[["conv_id", "turn", "place", "role", "action", "rendered"]]
+        piece = piece.sort_values("place", ignore_index=True)
+        seen, conv = piece["seen"].to_numpy(), piece["conv_id"].to_numpy()
+        changes = (conv[1:] != conv[:-1]) & ~(pd.isna(conv[1:]) & pd.isna(conv[:-1]))
+        cuts = [0, *(np.flatnonzero(changes) + 1), len(piece)]
+        starts, ends = piece["start"].fillna(0).astype(int).tolist(), piece["end"].fillna(-1).astype(int).tolist()
+        path, before = [], []
+        for low, high in itertools.pairwise(cuts):
+            states = best_path(COSTS[seen[low:high]], starts[low], None if ends[low] < 0 else ends[low])
+            path += states
+            before += [starts[low], *states[:-1]]
+        actions = [MOVES[s][a, b][1] for s, a, b in zip(seen, before, path, strict=True)]
+        shown = []
+        for action, state, text in zip(actions, path, piece["text"], strict=True):
+            added = action.partition("insert ")[2].partition(",")[0]
+            shown.append("\n" + text if action == "merge" else (f"<|{added}|>\n" if added else "") + f"<|{ROLES[state - 1]}|>\n{text}")
+        done = piece.assign(role=[ROLES[s - 1] for s in path], action=actions, rendered=shown)
+        return done[["conv_id", "turn", "place", "role", "action", "rendered"]]
 
     blocks = rows.select("conv_id", "seen", "piece", "place").groupBy("piece").applyInPandas(reduce, "conv_id long, piece int, costs array<double>")
     ends = blocks.groupBy("conv_id").applyInPandas(join_pieces, "conv long, at int, start int, end int")
     ends = stored(ends, "piece-ends")
     return (
-        rows.join(ends, rows["conv_id"].eqNullSafe(ends["conv"]) & (rows["piece"] == ends["at"]))
+        rows.join(ends, rows["conv_id"].eqNullSafe(ends["conv"]) & (rows["piece"] == ends["at"]), "left")
         .groupBy("piece").applyInPandas(repair, "conv_id long, turn long, place long, role string, action string, rendered string")
     )

@@ -69,7 +69,8 @@ def secret_spans(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
     Each rule's mandatory trigrams are intersected in the index; only texts
     that hold them are searched for it. Rules without any search all texts.
-    Null texts are empty. ``doc_id`` must identify the text.
+    Null texts are empty. Texts that share an id, or have none, are searched
+    for each other's candidate rules, which finds the same spans.
     """
     needs = [(number, option, trigram) for number, rule in enumerate(rules)
              for option, trigrams in enumerate(required_trigrams(rule.pattern)) for trigram in trigrams]
@@ -83,7 +84,7 @@ def secret_spans(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     )
     candidates = stored(candidates.withColumnRenamed("doc_id", "of"), "candidates")
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    texts = texts.join(candidates, F.col("doc_id") == F.col("of"), "left")
+    texts = texts.join(candidates, F.col("doc_id").eqNullSafe(F.col("of")), "left")
     indexed = {number for number, *_ in needs}
     none = F.array().cast("array<struct<start:int,rule:int,end:int>>")
     found = [F.when(F.array_contains("candidates", n), _spans(F.col("text"), n, rule)).otherwise(none) if n in indexed else _spans(F.col("text"), n, rule)
