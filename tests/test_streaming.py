@@ -110,13 +110,44 @@ def test_restart_resumes_without_loss_or_repeat(spark, workdir):
     for i, seg in enumerate(segments):
         data = [(s, at(t), bytearray(quote_payload(sym, p, tt))) for s, t, sym, p, tt in seg]
         spark.createDataFrame(data, MESSAGE).coalesce(1).write.mode("append").parquet(topic)
-        live = live_quotes.quote_summary_stream(spark, topic, out=out, topic_folder=True, max_files_per_trigger=1)
+        live = live_quotes.quote_summary_stream(spark, topic, out=out, topic_folder=True, max_files_per_trigger=1,
+                                                ended=i == len(segments) - 1)
     everything = spark.read.parquet(topic)
     valid, _ = split_invalid(decode_quotes(everything), need_time=False)
     cols = ["window_start", "symbol", "n_records", "average", "last_trade_time"]
     assert rows(live, cols) == rows(summarize(valid), cols)
 
 
+def test_each_window_is_published_once(spark, workdir):
+    """Made-up quotes over ten minutes in four batches: no window is written twice."""
+    from tests.helpers import at
+
+    prepare(spark)
+    topic = f"{workdir}/topic"
+    for i in range(4):
+        data = [(s, at(float(s)), bytearray(quote_payload("AAA", "5.00", "2017-04-28T16:00:00Z"))) for s in range(i * 150, i * 150 + 150, 2)]
+        spark.createDataFrame(data, MESSAGE).coalesce(1).write.mode("append").parquet(topic)
+    live = live_quotes.quote_summary_stream(
+        spark, topic, out=f"{workdir}/out", watermark="1 minute", topic_folder=True, max_files_per_trigger=1)
+    assert live.count() == live.select("window_start").distinct().count() == 120
+    assert live.agg(F.sum("n_records")).first()[0] == 300
+
+
+def test_sinks_without_windows_keep_very_late_messages(spark, workdir):
+    """A first delivery that comes days late is kept, and a late copy isn't."""
+    from tests.helpers import at
+
+    prepare(spark)
+    message = lambda seq, t: (seq, at(t), bytearray(b"made up, not JSON"))
+    for batch in ([message(5, 400_000.0), message(6, 400_001.0)], [message(1, 1.0), message(5, 400_000.0)]):
+        spark.createDataFrame(batch, MESSAGE).write.mode("append").parquet(f"{workdir}/t/quote_messages.parquet")
+        once = live_quotes.stream_dedup_messages(spark, f"{workdir}/t", out=f"{workdir}/once")
+        split = live_quotes.quote_quarantine_stream(spark, f"{workdir}/t", out=f"{workdir}/split")
+        live_quotes.trade_persist_stream(spark, f"{workdir}/t", out=f"{workdir}/trades")
+    for found in (once, split, spark.read.parquet(f"{workdir}/trades/quarantine")):
+        assert sorted(r["seq"] for r in found.select("seq").collect()) == [1, 5, 6]
+
+
 def test_empty_topics_give_empty_results(spark, small, workdir):
     """Every live job reads back an empty result when nothing has arrived."""
     from tickwise.schemas import CHANNEL_MESSAGE

@@ -70,18 +70,6 @@ def read_trade_table(spark: SparkSession, path: str) -> DataFrame:
     return latest_trades(spark.read.schema(TRADE).parquet(path))
 
 
-def ensure_trade_table(spark: SparkSession, database: str, table: str, location: str) -> None:
-    """Create the namespace and the partitioned trade table if they are missing."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    spark.sql(
-        f"""
-        CREATE TABLE IF NOT EXISTS `{database}`.`{table}` (
-            stock_symbol STRING, trade_time TIMESTAMP, trade_price FLOAT, seq BIGINT, trade_date DATE
-        ) USING parquet PARTITIONED BY (trade_date) LOCATION '{location}'
-        """
-    )
-
-
 def store_trades(trades: DataFrame, database: str, table: str) -> None:
     """Append writes to the named trade table; create it in the warehouse only if missing.
 

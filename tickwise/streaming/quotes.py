@@ -4,26 +4,31 @@ Every job reads the topic as a stream with the declared message schema,
 checkpoints under its own folder, and returns its final result read back from
 its sinks once everything available has been processed. Rerunning a job on
 the same folder resumes from the checkpoint and neither loses nor repeats
-rows. Copies of a message (same ``seq``) are dropped with
-``dropDuplicatesWithinWatermark``, whose state lives only as long as the
-watermark needs it; the default delay of 20 minutes covers the topic's late
-deliveries.
+rows. Only windows have a watermark: it drops copies of a message (same
+``seq``) and closes each window, whose summary is then published once. The
+default delay of 20 minutes covers the topic's late deliveries. Sinks without
+windows keep every message, however late.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators.quotes import decode_quotes, with_reject_reason
 from tickwise.operators.summaries import summarize_stream
-from tickwise.operators.trades import ensure_trade_table, read_trade_table, to_trades
+from tickwise.operators.trades import TRADE_COLUMNS, store_trades, to_trades
 from tickwise.schemas import TRADE
 from tickwise.session import new_work_dir, prepare
 from tickwise.sources.topics import read_topic_stream
 from tickwise.streaming.runner import (
+    add_unseen,
     append_folder,
     dropped_by_watermark,
+    message_folder,
     read_upsert_log,
     run_available,
     seed_batches,
@@ -46,14 +51,29 @@ def _tagged_stream(spark: SparkSession, root: str, need_time: bool, max_files_pe
     return with_reject_reason(decode_quotes(messages), need_time)
 
 
-def _quarantine(tagged: DataFrame, base: str, watermark: str) -> None:
-    rejected = (
-        tagged.where(F.col("reason").isNotNull())
-        .select("seq", "arrival_ts", "reason", "value")
-        .withWatermark("arrival_ts", watermark)
-        .dropDuplicatesWithinWatermark(["seq"])
-    )
-    run_available(append_folder(rejected, f"{base}/quarantine"), f"{base}/_checkpoints/quarantine")
+def _rejected(tagged: DataFrame) -> DataFrame:
+    return tagged.where(F.col("reason").isNotNull()).select("seq", "arrival_ts", "reason", "value")
+
+
+def _run_windows(rows: DataFrame, windowed: Callable[[DataFrame], DataFrame], base: str, name: str, ended: bool) -> tuple[DataFrame, int]:
+    """Write each window of ``windowed(rows)`` once, when it closes, to ``<base>/<name>``.
+
+    Returns the rows written so far and how many inputs came too late. The
+    newest windows stay open until later messages arrive. Where the topic has
+    ``ended``, a closing mark far in the future moves the watermark past them;
+    its own window never closes.
+    """
+    spark, marks, sink = rows.sparkSession, f"{base}/_closing-{name}", f"{base}/{name}"
+    spark.createDataFrame([], rows.schema).write.mode("ignore").parquet(marks)
+    result = windowed(rows.unionByName(spark.readStream.schema(rows.schema).parquet(marks)))
+    run = lambda: dropped_by_watermark(run_available(append_folder(result, sink), f"{base}/_checkpoints/{name}"))
+    n_dropped = run()
+    if ended:
+        values = {"seq": F.lit(-1), "arrival_ts": F.lit("9999-01-01 00:00:00")}
+        mark = [values.get(c.name, F.lit(None)).cast(c.dataType).alias(c.name) for c in rows.schema]
+        spark.range(1).select(*mark).write.mode("append").parquet(marks)
+        n_dropped += run()
+    return spark.read.schema(result.schema).parquet(sink), n_dropped
 
 
 def quote_summary_stream(
@@ -65,29 +85,25 @@ def quote_summary_stream(
     watermark: str = DEFAULT_WATERMARK,
     max_files_per_trigger: int | None = None,
     topic_folder: bool = False,
+    ended: bool = True,
 ) -> DataFrame:
     """Validate the quote stream, quarantine rejects, and publish per-symbol
     (or, with ``by_symbol=False``, whole-feed) summaries per arrival window.
 
-    Summaries run in update mode: a window's summary is published when it
-    first appears and again whenever a later batch changes it, and its state is
-    dropped once the watermark passes the window's end. The summary folder is
-    an upsert log; the result holds each window's final summary. The number of
-    quotes dropped behind the watermark is appended to ``<out>/dropped``, one
-    row per run.
+    A window's summary is published once, when the watermark passes its end.
+    Pass ``ended=False`` while the topic goes on: the newest windows then stay
+    open for the next run. The number of quotes dropped behind the watermark is
+    appended to ``<out>/dropped``, one row per run.
     """
     base = out or new_work_dir(spark, "quote-summary-stream")
     tagged = _tagged_stream(spark, root, False, max_files_per_trigger, topic_folder)
-    _quarantine(tagged, base, watermark)
+    run_available(message_folder(_rejected(tagged), f"{base}/quarantine"), f"{base}/_checkpoints/quarantine")
     valid = tagged.where(F.col("reason").isNull()).select("seq", "arrival_ts", "symbol", "price", "last_trade_time")
-    summary = summarize_stream(valid, window=window, by_symbol=by_symbol, watermark=watermark)
-    q = run_available(upsert_log(summary.select(*SUMMARY_COLUMNS), f"{base}/summaries"), f"{base}/_checkpoints/summaries")
+    summary = lambda quotes: summarize_stream(quotes, window, by_symbol, watermark=watermark).select(*SUMMARY_COLUMNS)
+    published, n_dropped = _run_windows(valid, summary, base, "summaries", ended)
     # one row per run; the total over runs is the stream's drop count
-    spark.createDataFrame([(q.runId, dropped_by_watermark(q))], "run_id string, n_dropped long").write.mode(
-        "append"
-    ).parquet(f"{base}/dropped")
-    keys = ["window_start", "symbol"] if by_symbol else ["window_start"]
-    return read_upsert_log(spark, f"{base}/summaries", keys, SUMMARY_COLUMNS)
+    spark.createDataFrame([(n_dropped,)], "n_dropped long").write.mode("append").parquet(f"{base}/dropped")
+    return published
 
 
 def quote_summary_stream_single(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -97,34 +113,32 @@ def quote_summary_stream_single(spark: SparkSession, root: str, out: str | None
 
 
 def stream_minute_summary(spark: SparkSession, root: str, out: str | None = None,
-                          watermark: str = DEFAULT_WATERMARK) -> DataFrame:
-    """Live per-symbol one-minute summaries with price range."""
+                          watermark: str = DEFAULT_WATERMARK, ended: bool = True) -> DataFrame:
+    """Live per-symbol one-minute summaries with price range, each written once its minute closes."""
     base = out or new_work_dir(spark, "stream-minute-summary")
     tagged = _tagged_stream(spark, root, False, None, False)
     valid = tagged.where(F.col("reason").isNull()).select("seq", "arrival_ts", "symbol", "price", "last_trade_time")
     cols = ["window_start", "window_end", "symbol", "n_records", "average", "min_price", "max_price", "last_trade_time"]
-    summary = summarize_stream(valid, window="60 seconds", extras=True, encode=False, watermark=watermark).select(*cols)
-    run_available(upsert_log(summary, f"{base}/summaries"), f"{base}/_checkpoints/summaries")
-    return read_upsert_log(spark, f"{base}/summaries", ["window_start", "symbol"], cols)
+    summary = lambda quotes: summarize_stream(quotes, "60 seconds", extras=True, encode=False, watermark=watermark).select(*cols)
+    return _run_windows(valid, summary, base, "summaries", ended)[0]
 
 
 def stream_reject_counts(spark: SparkSession, root: str, out: str | None = None,
-                         watermark: str = DEFAULT_WATERMARK) -> DataFrame:
-    """Live count of rejected messages per reason and one-minute arrival window."""
+                         watermark: str = DEFAULT_WATERMARK, ended: bool = True) -> DataFrame:
+    """Live count of rejected messages per reason and one-minute arrival window, written once it closes."""
     base = out or new_work_dir(spark, "stream-reject-counts")
-    tagged = _tagged_stream(spark, root, True, None, False)
-    counts = (
-        tagged.where(F.col("reason").isNotNull())
-        .select("seq", "arrival_ts", "reason")
-        .withWatermark("arrival_ts", watermark)
-        .dropDuplicatesWithinWatermark(["seq"])
-        .groupBy(F.window("arrival_ts", "1 minute").alias("w"), "reason")
-        .agg(F.count(F.lit(1)).alias("n_rejects"))
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "reason", "n_rejects")
-    )
-    run_available(upsert_log(counts, f"{base}/counts"), f"{base}/_checkpoints/counts")
-    return read_upsert_log(spark, f"{base}/counts", ["window_start", "reason"],
-                           ["window_start", "window_end", "reason", "n_rejects"])
+    rejected = _rejected(_tagged_stream(spark, root, True, None, False)).drop("value")
+
+    def counts(rows: DataFrame) -> DataFrame:
+        return (
+            rows.withWatermark("arrival_ts", watermark)
+            .dropDuplicatesWithinWatermark(["seq"])
+            .groupBy(F.window("arrival_ts", "1 minute").alias("w"), "reason")
+            .agg(F.count(F.lit(1)).alias("n_rejects"))
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "reason", "n_rejects")
+        )
+
+    return _run_windows(rejected, counts, base, "counts", ended)[0]
 
 
 def stream_price_board(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -144,21 +158,17 @@ def stream_price_board(spark: SparkSession, root: str, out: str | None = None) -
     return read_upsert_log(spark, f"{base}/board", ["symbol"], ["symbol", "trade_time", "price", "seq"])
 
 
-def quote_quarantine_stream(spark: SparkSession, root: str, out: str | None = None,
-                            watermark: str = DEFAULT_WATERMARK) -> DataFrame:
+def quote_quarantine_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Split the quote stream into a clean quote sink and a quarantine sink.
 
     One query writes both sinks from each micro-batch (the batch is cached
     for the two writes). A batch replayed after a failure appends the same
-    rows again, which readers drop, so a restart never yields a message twice
-    and nothing is ever deleted.
+    rows again. Readers drop these and any other copies, so a message counts
+    once, however late it comes, and nothing is ever deleted.
     """
     base = out or new_work_dir(spark, "quote-quarantine-stream")
-    tagged = (
-        _tagged_stream(spark, root, True, None, False)
-        .select("seq", "arrival_ts", "reason", "symbol", "price", "last_trade_time", "trade_time", "value")
-        .withWatermark("arrival_ts", watermark)
-        .dropDuplicatesWithinWatermark(["seq"])
+    tagged = _tagged_stream(spark, root, True, None, False).select(
+        "seq", "arrival_ts", "reason", "symbol", "price", "last_trade_time", "trade_time", "value"
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -184,15 +194,13 @@ def quote_quarantine_stream(spark: SparkSession, root: str, out: str | None = No
     return clean.unionByName(rejected).distinct()
 
 
-def stream_dedup_messages(spark: SparkSession, root: str, out: str | None = None,
-                          watermark: str = DEFAULT_WATERMARK) -> DataFrame:
-    """Exactly-once view of the topic: each message appended once."""
+def stream_dedup_messages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Exactly-once view of the topic: each message appended once, however late it comes."""
     prepare(spark)
     base = out or new_work_dir(spark, "stream-dedup-messages")
     messages = read_topic_stream(spark, root, "quote_messages")
-    once = messages.withWatermark("arrival_ts", watermark).dropDuplicatesWithinWatermark(["seq"])
-    run_available(append_folder(once, f"{base}/messages"), f"{base}/_checkpoints/messages")
-    return spark.read.schema(once.schema).parquet(f"{base}/messages").select("seq", "arrival_ts", "value")
+    run_available(message_folder(messages, f"{base}/messages"), f"{base}/_checkpoints/messages")
+    return spark.read.schema(messages.schema).parquet(f"{base}/messages").select("seq", "arrival_ts", "value")
 
 
 def trade_persist_stream(
@@ -200,23 +208,35 @@ def trade_persist_stream(
     root: str,
     out: str | None = None,
     database: str = "market",
-    table: str = "trades",
+    table: str | None = None,
 ) -> DataFrame:
-    """Persist valid quotes as trades in a table partitioned by ``trade_date``.
+    """Persist valid quotes as trades in a named table partitioned by ``trade_date``.
 
-    Trades are appended with the ``seq`` of their message; a read resolves
-    every key to its largest ``seq``, so rereading, rerunning or a redelivered
-    message changes nothing. Rejected messages go to a quarantine folder.
+    Trades are appended with the ``seq`` of their message, and the name reads
+    every key's largest ``seq``, so rereading, rerunning or a redelivered
+    message changes nothing. Without a ``table`` the name follows from the
+    job's folder, so separate data never share a table and a restart goes on
+    with its own. Each batch is decoded once for the table and the quarantine.
     """
     base = out or new_work_dir(spark, "trade-persist-stream")
-    path = f"{base}/trades"
-    spark.createDataFrame([], TRADE).write.mode("ignore").partitionBy("trade_date").parquet(path)
-    ensure_trade_table(spark, database, table, path)
-    tagged = _tagged_stream(spark, root, True, None, False)
-    _quarantine(tagged, base, DEFAULT_WATERMARK)
-    trades = to_trades(tagged.where(F.col("reason").isNull()))
-    run_available(append_folder(trades, path, partition_by=["trade_date"]), f"{base}/_checkpoints/trades")
-    return read_trade_table(spark, path)
+    table = table or f"trades_{uuid.uuid5(uuid.NAMESPACE_URL, base).hex}"
+    tagged = _tagged_stream(spark, root, True, None, False).select(
+        "seq", "arrival_ts", "reason", "symbol", "price", "trade_time", "value"
+    )
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            store_trades(to_trades(batch.where(F.col("reason").isNull())), database, table)
+            add_unseen(_rejected(batch), f"{base}/quarantine", batch_id)
+        finally:
+            batch.unpersist()
+
+    store_trades(spark.createDataFrame([], TRADE), database, table)  # the name exists before the first message
+    seed_batches(tagged, f"{base}/quarantine", _rejected(tagged).schema)
+    run_available(tagged.writeStream.outputMode("append").foreachBatch(write_batch), f"{base}/_checkpoints/trades")
+    spark.catalog.refreshTable(f"{database}.{table}_writes")  # batches wrote in the stream's own session
+    return spark.table(f"{database}.{table}").select(*TRADE_COLUMNS)
 
 
 def summary_watermark_drops(

@@ -1,6 +1,6 @@
 """Running streams and reading their sinks.
 
-Two sink shapes are used:
+Three sink shapes are used:
 
 * append folders (the file sink): each row is written once, exactly once
   across restarts thanks to the sink's commit log;
@@ -8,7 +8,9 @@ Two sink shapes are used:
   it changed to its own ``_batch=<id>`` folder, and a reader resolves each
   key to its row from the latest batch. A batch replayed after a failure
   appends the same rows again, which the per-key resolution absorbs, so no
-  sink file is ever deleted or overwritten.
+  sink file is ever deleted or overwritten;
+* message folders: a batch appends the messages that the folder doesn't hold
+  yet, so a message counts once however late it or its copies arrive.
 """
 
 from __future__ import annotations
@@ -84,6 +86,29 @@ def seed_batches(df: DataFrame, path: str, schema=None) -> None:
         _seed(df, f"{path}/{BATCH_COLUMN}=-1")
 
 
+def add_unseen(batch: DataFrame, path: str, batch_id: int, key: str = "seq") -> None:
+    """Append the messages of a batch that ``path`` doesn't hold yet.
+
+    The batch is compared with the stored keys in its own range, which file
+    statistics find, so nothing is kept in memory between batches.
+    """
+    batch = batch.dropDuplicates([key]).persist()
+    try:
+        low, high = batch.agg(F.min(key), F.max(key)).first()
+        if low is not None:
+            held = batch.sparkSession.read.schema(batch.schema).parquet(path).where(F.col(key).between(low, high))
+            new = batch.join(held.select(key), key, "left_anti").select(*batch.columns)
+            new.write.mode("append").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+    finally:
+        batch.unpersist()
+
+
+def message_folder(df: DataFrame, path: str) -> DataStreamWriter:
+    """A writer that appends every message (``seq``) once, without a watermark."""
+    seed_batches(df, path)
+    return df.writeStream.outputMode("append").foreachBatch(lambda batch, batch_id: add_unseen(batch, path, batch_id))
+
+
 def read_upsert_log(spark: SparkSession, path: str, keys: list[str], columns: list[str]) -> DataFrame:
     """The current rows of an upsert log: per key, the row of the latest batch."""
     log = spark.read.parquet(path)
