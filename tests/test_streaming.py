@@ -97,6 +97,34 @@ def test_chart_stream_equals_feed(spark, small, workdir):
     assert rows(live_charts.viewer_chart_stream(spark, small, out=workdir)) == rows(charts.viewer_chart_feed(spark, small))
 
 
+def test_quotes_reach_the_charts(spark, small, workdir):
+    from tickwise.operators.series import current_series
+    from tickwise.operators.watchlists import open_intervals
+    from tickwise.plans.common import intervals
+
+    points = quotes.summaries(spark, small).select(
+        F.lit(0).alias("seq"), "symbol", F.col("window_end").alias("x"), F.col("average").alias("y"))
+    want = current_series(points, open_intervals(intervals(spark, small)))
+    shown = lambda df: rows(df.withColumn("values", F.transform("values", lambda p: F.struct(p["x"], F.round(p["y"], 6)))))
+    first = shown(live_charts.quotes_to_charts(spark, small, out=workdir))
+    assert first == shown(want) and any(r[-1] for r in first)
+    assert shown(live_charts.quotes_to_charts(spark, small, out=workdir)) == first
+
+
+def test_topic_records_are_told_apart_by_partition_and_offset(spark, workdir):
+    """Made-up records: equal offsets in two partitions, and one delivered twice."""
+    from tests.helpers import at
+    from tickwise.streaming import broker
+
+    record = lambda p, o, t, price: (p, o, at(t), bytearray(quote_payload("AAA", price, f"2017-04-28T16:00:0{p}Z")))
+    records = [record(1, 7, 1.0, "10.00"), record(0, 7, 2.0, "20.00"), record(0, 7, 2.0, "20.00"), (0, 8, at(3.0), bytearray(b"?"))]
+    spark.createDataFrame(records, broker.RECORD).write.parquet(f"{workdir}/quotes")
+    broker.summarize_topic(spark, f"{workdir}/quotes", f"{workdir}/summaries", f"{workdir}/job", ended=True)
+    (row,) = broker.read_summaries(spark, f"{workdir}/summaries").collect()
+    assert (row["key"], row["average"], row["last_trade_time"]) == ("AAA", 15.0, "2017-04-28T16:00:01Z")
+    assert [r["reason"] for r in spark.read.parquet(f"{workdir}/job/quarantine").collect()] != []
+
+
 def test_restart_resumes_without_loss_or_repeat(spark, workdir):
     """Three topic segments arrive one after another; the job is stopped after
     each and restarted on the same checkpoint."""

@@ -16,14 +16,14 @@ from tickwise.functions.encode import encode_summary
 from tickwise.functions.times import iso_second_text
 
 
-def _aggregates(by_symbol: bool, extras: bool) -> list[Column]:
+def _aggregates(by_symbol: bool, extras: bool, order: Column | str = "seq") -> list[Column]:
     cols = [
         F.count(F.lit(1)).alias("n_records"),
         F.sum("price").alias("_price_sum"),
-        F.min_by("last_trade_time", "seq").alias("last_trade_time"),
+        F.min_by("last_trade_time", order).alias("last_trade_time"),
     ]
     if not by_symbol:
-        cols.append(F.min_by("symbol", "seq").alias("symbol"))
+        cols.append(F.min_by("symbol", order).alias("symbol"))
     if extras:
         cols += [
             F.min("price").alias("min_price"),
@@ -97,16 +97,18 @@ def summarize_stream(
     extras: bool = False,
     encode: bool = True,
     watermark: str = "20 minutes",
+    order: Column | str = "seq",
 ) -> DataFrame:
     """Streaming summaries: the same rows as ``summarize`` once windows close.
 
     The watermark bounds state: copies of a message are dropped while the
     watermark still covers it, and a window's state is evicted once the
     watermark passes its end. Rows arriving behind the watermark are dropped
-    and reported in ``numRowsDroppedByWatermark``.
+    and reported in ``numRowsDroppedByWatermark``. ``order`` tells which message
+    of a window is its first.
     """
     keys = ["window", "symbol"] if by_symbol else ["window"]
     deduped = quotes.withWatermark("arrival_ts", watermark).dropDuplicatesWithinWatermark(["seq"])
     windowed = deduped.withColumn("window", F.window("arrival_ts", window))
-    agg = windowed.groupBy(*keys).agg(*_aggregates(by_symbol, extras))
+    agg = windowed.groupBy(*keys).agg(*_aggregates(by_symbol, extras, order))
     return _finish(agg, extras, encode)

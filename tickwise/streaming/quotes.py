@@ -51,27 +51,38 @@ def _tagged_stream(spark: SparkSession, root: str, need_time: bool, max_files_pe
     return with_reject_reason(decode_quotes(messages), need_time)
 
 
-def _rejected(tagged: DataFrame) -> DataFrame:
+def rejected(tagged: DataFrame) -> DataFrame:
     return tagged.where(F.col("reason").isNotNull()).select("seq", "arrival_ts", "reason", "value")
 
 
+def with_closing_mark(rows: DataFrame, marks: str) -> DataFrame:
+    """A stream that ``close_topic`` can end: it also reads the marks written there."""
+    spark = rows.sparkSession
+    spark.createDataFrame([], rows.schema).write.mode("ignore").parquet(marks)
+    return rows.unionByName(spark.readStream.schema(rows.schema).parquet(marks))
+
+
+def close_topic(rows: DataFrame, marks: str) -> None:
+    """Write a mark far in the future, which moves the watermark past every real
+    window. The mark's own window never closes."""
+    values = {"seq": F.lit(-1), "arrival_ts": F.lit("9999-01-01 00:00:00")}
+    mark = [values.get(c.name, F.lit(None)).cast(c.dataType).alias(c.name) for c in rows.schema]
+    rows.sparkSession.range(1).select(*mark).write.mode("append").parquet(marks)
+
+
 def _run_windows(rows: DataFrame, windowed: Callable[[DataFrame], DataFrame], base: str, name: str, ended: bool) -> tuple[DataFrame, int]:
     """Write each window of ``windowed(rows)`` once, when it closes, to ``<base>/<name>``.
 
     Returns the rows written so far and how many inputs came too late. The
-    newest windows stay open until later messages arrive. Where the topic has
-    ``ended``, a closing mark far in the future moves the watermark past them;
-    its own window never closes.
+    newest windows stay open until later messages arrive, unless the topic has
+    ``ended``.
     """
     spark, marks, sink = rows.sparkSession, f"{base}/_closing-{name}", f"{base}/{name}"
-    spark.createDataFrame([], rows.schema).write.mode("ignore").parquet(marks)
-    result = windowed(rows.unionByName(spark.readStream.schema(rows.schema).parquet(marks)))
+    result = windowed(with_closing_mark(rows, marks))
     run = lambda: dropped_by_watermark(run_available(append_folder(result, sink), f"{base}/_checkpoints/{name}"))
     n_dropped = run()
     if ended:
-        values = {"seq": F.lit(-1), "arrival_ts": F.lit("9999-01-01 00:00:00")}
-        mark = [values.get(c.name, F.lit(None)).cast(c.dataType).alias(c.name) for c in rows.schema]
-        spark.range(1).select(*mark).write.mode("append").parquet(marks)
+        close_topic(rows, marks)
         n_dropped += run()
     return spark.read.schema(result.schema).parquet(sink), n_dropped
 
@@ -97,7 +108,7 @@ def quote_summary_stream(
     """
     base = out or new_work_dir(spark, "quote-summary-stream")
     tagged = _tagged_stream(spark, root, False, max_files_per_trigger, topic_folder)
-    run_available(message_folder(_rejected(tagged), f"{base}/quarantine"), f"{base}/_checkpoints/quarantine")
+    run_available(message_folder(rejected(tagged), f"{base}/quarantine"), f"{base}/_checkpoints/quarantine")
     valid = tagged.where(F.col("reason").isNull()).select("seq", "arrival_ts", "symbol", "price", "last_trade_time")
     summary = lambda quotes: summarize_stream(quotes, window, by_symbol, watermark=watermark).select(*SUMMARY_COLUMNS)
     published, n_dropped = _run_windows(valid, summary, base, "summaries", ended)
@@ -127,7 +138,7 @@ def stream_reject_counts(spark: SparkSession, root: str, out: str | None = None,
                          watermark: str = DEFAULT_WATERMARK, ended: bool = True) -> DataFrame:
     """Live count of rejected messages per reason and one-minute arrival window, written once it closes."""
     base = out or new_work_dir(spark, "stream-reject-counts")
-    rejected = _rejected(_tagged_stream(spark, root, True, None, False)).drop("value")
+    bad = rejected(_tagged_stream(spark, root, True, None, False)).drop("value")
 
     def counts(rows: DataFrame) -> DataFrame:
         return (
@@ -138,7 +149,7 @@ def stream_reject_counts(spark: SparkSession, root: str, out: str | None = None,
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "reason", "n_rejects")
         )
 
-    return _run_windows(rejected, counts, base, "counts", ended)[0]
+    return _run_windows(bad, counts, base, "counts", ended)[0]
 
 
 def stream_price_board(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -228,12 +239,12 @@ def trade_persist_stream(
         batch = batch.persist()
         try:
             store_trades(to_trades(batch.where(F.col("reason").isNull())), database, table)
-            add_unseen(_rejected(batch), f"{base}/quarantine", batch_id)
+            add_unseen(rejected(batch), f"{base}/quarantine", batch_id)
         finally:
             batch.unpersist()
 
     store_trades(spark.createDataFrame([], TRADE), database, table)  # the name exists before the first message
-    seed_batches(tagged, f"{base}/quarantine", _rejected(tagged).schema)
+    seed_batches(tagged, f"{base}/quarantine", rejected(tagged).schema)
     run_available(tagged.writeStream.outputMode("append").foreachBatch(write_batch), f"{base}/_checkpoints/trades")
     spark.catalog.refreshTable(f"{database}.{table}_writes")  # batches wrote in the stream's own session
     return spark.table(f"{database}.{table}").select(*TRADE_COLUMNS)
