@@ -25,20 +25,20 @@ def small(data_root):
 
 
 def test_summary_stream_equals_batch(spark, small, workdir):
-    live = live_quotes.quote_summary_stream(spark, small, out=workdir)
+    live = live_quotes.quote_summary_stream(spark, small, out=workdir, ended=True)
     cols = ["window_start", "symbol", "n_records", "average", "last_trade_time", "last_sample_time"]
     assert rows(live, cols) == rows(quotes.summaries(spark, small), cols)
     assert spark.read.parquet(f"{workdir}/dropped").agg(F.sum("n_dropped")).first()[0] == 0
 
 
 def test_whole_feed_stream_equals_batch(spark, small, workdir):
-    live = live_quotes.quote_summary_stream_single(spark, small, out=workdir)
+    live = live_quotes.quote_summary_stream_single(spark, small, out=workdir, ended=True)
     cols = ["window_start", "symbol", "n_records", "average", "last_trade_time"]
     assert rows(live, cols) == rows(quotes.summary_whole_batch(spark, small), cols)
 
 
 def test_minute_summary_stream_equals_batch(spark, small, workdir):
-    assert rows(live_quotes.stream_minute_summary(spark, small, out=workdir)) == rows(
+    assert rows(live_quotes.stream_minute_summary(spark, small, out=workdir, ended=True)) == rows(
         quotes.summary_by_symbol_minute(spark, small))
 
 
@@ -64,7 +64,7 @@ def test_persist_stream_resolves_last_write(spark, small, workdir):
 
 
 def test_reject_counts_stream(spark, small, workdir):
-    live = live_quotes.stream_reject_counts(spark, small, out=workdir)
+    live = live_quotes.stream_reject_counts(spark, small, out=workdir, ended=True)
     batch = (quotes.quote_rejects(spark, small).groupBy(F.window("arrival_ts", "1 minute").start.alias("window_start"), "reason")
              .agg(F.count(F.lit(1)).alias("n_rejects")))
     assert rows(live, ["window_start", "reason", "n_rejects"]) == rows(batch)
@@ -106,9 +106,21 @@ def test_quotes_reach_the_charts(spark, small, workdir):
         F.lit(0).alias("seq"), "symbol", F.col("window_end").alias("x"), F.col("average").alias("y"))
     want = current_series(points, open_intervals(intervals(spark, small)))
     shown = lambda df: rows(df.withColumn("values", F.transform("values", lambda p: F.struct(p["x"], F.round(p["y"], 6)))))
-    first = shown(live_charts.quotes_to_charts(spark, small, out=workdir))
+    first = shown(live_charts.quotes_to_charts(spark, small, out=workdir, ended=True))
     assert first == shown(want) and any(r[-1] for r in first)
-    assert shown(live_charts.quotes_to_charts(spark, small, out=workdir)) == first
+    assert shown(live_charts.quotes_to_charts(spark, small, out=workdir, ended=True)) == first
+
+
+def test_charts_get_the_quotes_of_later_runs(spark, workdir):
+    """Made-up quotes that arrive between two runs reach the chart, as in one run over all."""
+    from tests.helpers import at, commands
+
+    message = lambda seq, t: (seq, at(t), bytearray(quote_payload("AAA", f"{seq}.00", "2017-04-28T16:00:00Z")))
+    commands(spark, [(1, 0.0, 1, "add", "AAA")]).write.parquet(f"{workdir}/t/watch_commands.parquet")
+    for batch in ([message(1, 1.0), message(2, 7.0)], [message(3, 8.0), message(4, 3600.0)]):
+        spark.createDataFrame(batch, MESSAGE).write.mode("append").parquet(f"{workdir}/t/quote_messages.parquet")
+        chart = live_charts.quotes_to_charts(spark, f"{workdir}/t", out=f"{workdir}/out")
+    assert [p["y"] for p in chart.first()["values"]] == [1.0, 2.5]
 
 
 def test_topic_records_are_told_apart_by_partition_and_offset(spark, workdir):
@@ -156,7 +168,7 @@ def test_each_window_is_published_once(spark, workdir):
         data = [(s, at(float(s)), bytearray(quote_payload("AAA", "5.00", "2017-04-28T16:00:00Z"))) for s in range(i * 150, i * 150 + 150, 2)]
         spark.createDataFrame(data, MESSAGE).coalesce(1).write.mode("append").parquet(topic)
     live = live_quotes.quote_summary_stream(
-        spark, topic, out=f"{workdir}/out", watermark="1 minute", topic_folder=True, max_files_per_trigger=1)
+        spark, topic, out=f"{workdir}/out", watermark="1 minute", topic_folder=True, max_files_per_trigger=1, ended=True)
     assert live.count() == live.select("window_start").distinct().count() == 120
     assert live.agg(F.sum("n_records")).first()[0] == 300
 

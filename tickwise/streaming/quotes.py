@@ -96,14 +96,14 @@ def quote_summary_stream(
     watermark: str = DEFAULT_WATERMARK,
     max_files_per_trigger: int | None = None,
     topic_folder: bool = False,
-    ended: bool = True,
+    ended: bool = False,
 ) -> DataFrame:
     """Validate the quote stream, quarantine rejects, and publish per-symbol
     (or, with ``by_symbol=False``, whole-feed) summaries per arrival window.
 
-    A window's summary is published once, when the watermark passes its end.
-    Pass ``ended=False`` while the topic goes on: the newest windows then stay
-    open for the next run. The number of quotes dropped behind the watermark is
+    A window's summary is published once, when the watermark passes its end, so
+    the newest windows stay open for the next run. ``ended`` closes them too, for
+    a topic that gets no more messages: a later run drops all new ones. The number of quotes dropped behind the watermark is
     appended to ``<out>/dropped``, one row per run.
     """
     base = out or new_work_dir(spark, "quote-summary-stream")
@@ -117,14 +117,14 @@ def quote_summary_stream(
     return published
 
 
-def quote_summary_stream_single(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def quote_summary_stream_single(spark: SparkSession, root: str, out: str | None = None, ended: bool = False) -> DataFrame:
     """One summary per 5-second window over every symbol together, labelled by
     the window's first valid message."""
-    return quote_summary_stream(spark, root, out=out, by_symbol=False)
+    return quote_summary_stream(spark, root, out=out, by_symbol=False, ended=ended)
 
 
 def stream_minute_summary(spark: SparkSession, root: str, out: str | None = None,
-                          watermark: str = DEFAULT_WATERMARK, ended: bool = True) -> DataFrame:
+                          watermark: str = DEFAULT_WATERMARK, ended: bool = False) -> DataFrame:
     """Live per-symbol one-minute summaries with price range, each written once its minute closes."""
     base = out or new_work_dir(spark, "stream-minute-summary")
     tagged = _tagged_stream(spark, root, False, None, False)
@@ -135,7 +135,7 @@ def stream_minute_summary(spark: SparkSession, root: str, out: str | None = None
 
 
 def stream_reject_counts(spark: SparkSession, root: str, out: str | None = None,
-                         watermark: str = DEFAULT_WATERMARK, ended: bool = True) -> DataFrame:
+                         watermark: str = DEFAULT_WATERMARK, ended: bool = False) -> DataFrame:
     """Live count of rejected messages per reason and one-minute arrival window, written once it closes."""
     base = out or new_work_dir(spark, "stream-reject-counts")
     bad = rejected(_tagged_stream(spark, root, True, None, False)).drop("value")
