@@ -98,7 +98,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, least
 
     Template windows of documents are hash-joined with those of the items. The
     windows of one alignment count if their slots are filled consistently: one
-    value for each original value. A document leaks if ``least_windows`` or more
+    value for each original value, though two may get the same. A document leaks if ``least_windows`` or more
     count. Returns ``doc_id, item_ids, n_windows``; items with fewer than
     ``width`` words have no window. A window that several items share stands
     for the smallest item id, so common phrases don't multiply.
@@ -113,12 +113,12 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, least
         bitmap[part * 4096 : (part + 1) * 4096] = np.frombuffer(bytes(chunk), np.uint8)
     found = template_windows(docs, "doc_id", width, bits, bitmap).withColumnRenamed("key", "doc_id")
     pairs = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip(F.col("item.slots").alias("a"), F.col("slots").alias("b")))))
-    one = lambda side: F.size(F.array_distinct(F.transform("pairs", lambda p: p[side]))) == F.size("pairs")
+    originals = F.array_distinct(F.transform("pairs", lambda p: p["a"]))
     return (
         found.join(items, "window")
         .groupBy("doc_id", F.col("item.key").alias("item_id"), (F.col("place") - F.col("item.place")).alias("shift"))
         .agg(F.count("*").alias("n"), pairs.alias("pairs"))
-        .where(one("a") & one("b"))
+        .where(F.size(originals) == F.size("pairs"))
         .groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.sum("n").alias("n_windows"))
         .where(F.col("n_windows") >= least_windows)
     )
