@@ -21,8 +21,6 @@ UNITS = frozenset(
 NUMBER, NAME, UNIT = 1, 2, 3
 EDGES = re.compile(r"^[^\w%]+|[^\w%]+$")
 SENTENCE_END = re.compile(r"[.!?:]\W*$")
-SLOTS = "array<string>"
-WINDOWS = f"window long, place int, slots {SLOTS}"
 
 
 class Templates:
@@ -68,29 +66,59 @@ class Templates:
         return np.where(2 * filled < self.width, sums, np.uint64(0)), kind, [w[2] for w in words]
 
 
-def template_windows(texts: DataFrame, key: str, width: int, bits: int = 24, only: np.ndarray | None = None) -> DataFrame:
-    """``(key, window, place, slots)`` of every text's template windows.
+def item_windows(benchmark: DataFrame, width: int) -> DataFrame:
+    """``(window, item_id, place, slots)`` of every item's template windows.
 
-    ``only`` is a bitmap of 2**bits places; windows whose hash falls on an
-    empty place are left out before anything is shuffled.
+    Only which slots are equal matters, so each slot value is given by a number.
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         templates = Templates(width)
         for batch in batches:
             rows = []
-            for name, text in zip(batch["key"], batch["text"], strict=True):
+            for item, text in zip(batch["item_id"], batch["text"], strict=True):
                 hashes, kind, words = templates.windows(text)
-                use = hashes != 0
-                if only is not None:
-                    at = (hashes >> np.uint64(64 - bits)).astype(np.int64)
-                    use &= (only[at >> 3] >> (at & 7).astype(np.uint8)) & 1 > 0
-                for i in np.nonzero(use)[0]:
-                    slots = [words[j] for j in range(i, i + width) if kind[j]]
-                    rows.append((name, int(hashes[i].astype(np.int64)), int(i), slots))
-            yield pd.DataFrame(rows, columns=["key", "window", "place", "slots"])
+                numbers: dict[str, int] = {}
+                for i in np.flatnonzero(hashes):
+                    slots = [numbers.setdefault(words[j], len(numbers)) for j in range(i, i + width) if kind[j]]
+                    rows.append((int(hashes[i].astype(np.int64)), item, int(i), slots))
+            yield pd.DataFrame(rows, columns=["window", "item_id", "place", "slots"])
 
-    return texts.select(F.col(key).cast("long").alias("key"), "text").mapInPandas(cut, f"key long, {WINDOWS}")
+    items = benchmark.select(F.col("item_id").cast("long"), "text")
+    return items.mapInPandas(cut, "window long, item_id long, place int, slots array<int>")
+
+
+def stretches(docs: DataFrame, width: int, longest: int, bits: int, only: np.ndarray) -> DataFrame:
+    """``(doc_id, stretch, window, place, slots)`` of the windows that items may share.
+
+    ``only`` is a bitmap of 2**bits places; windows whose hash falls on an empty
+    place are left out before anything is shuffled. The others form stretches,
+    cut where more than ``longest`` words lie between two windows, so that no
+    item reaches over a cut. Places count from the stretch's start and slot
+    values are numbered, so a phrase that many documents hold gives the same
+    stretch, named by its digest, in each. Only a stretch's first row has its ``doc_id``.
+    """
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        templates = Templates(width)
+        for batch in batches:
+            rows = []
+            for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
+                hashes, kind, words = templates.windows(text)
+                at = (hashes >> np.uint64(64 - bits)).astype(np.int64)
+                use = np.flatnonzero((hashes != 0) & ((only[at >> 3] >> (at & 7).astype(np.uint8)) & 1 > 0))
+                for part in np.split(use, np.flatnonzero(np.diff(use) > longest) + 1) if len(use) else ():
+                    numbers: dict[str, int] = {}
+                    slots = [[numbers.setdefault(words[j], len(numbers)) for j in range(i, i + width) if kind[j]] for i in part]
+                    places, names = (part - part[0]).tolist(), hashes[part].astype(np.int64).tolist()
+                    stretch = xxhash.xxh128_digest(repr((places, names, slots)))
+                    owners = [doc] + [None] * (len(part) - 1)
+                    rows += zip(owners, [stretch] * len(part), [True] + [False] * (len(part) - 1), names, places, slots, strict=True)
+            found = pd.DataFrame(rows, columns=["doc_id", "stretch", "opens", "window", "place", "slots"])
+            yield found.astype({"doc_id": "Int64"})
+
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    return texts.mapInPandas(cut, "doc_id long, stretch binary, opens boolean, window long, place int, slots array<int>")
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, least_windows: int = 3, bits: int = 24) -> DataFrame:
@@ -98,27 +126,33 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, least
 
     Template windows of documents are hash-joined with those of the items. The
     windows of one alignment count if their slots are filled consistently: one
-    value for each original value, though two may get the same. A document leaks if ``least_windows`` or more
-    count. Returns ``doc_id, item_ids, n_windows``; items with fewer than
-    ``width`` words have no window. A window that several items share stands
-    for the smallest item id, so common phrases don't multiply.
+    value for each original value, though two may get the same. A document
+    leaks if ``least_windows`` or more of its windows count. Returns ``doc_id,
+    item_ids, n_windows``; items with fewer than ``width`` words have no window.
+    Every item that shares a window is aligned by itself. Equal stretches of
+    documents are compared once, so common phrases don't multiply.
     """
-    items = template_windows(benchmark, "item_id", width).groupBy("window").agg(
-        F.min(F.struct("key", "place", "slots")).alias("item"))
-    items = stored(items, "benchmark-windows")
+    items = stored(item_windows(benchmark, width), "benchmark-windows")
+    longest = items.agg(F.max("place")).first()[0] or 0
     place = F.shiftrightunsigned("window", 64 - bits)
     filled = items.select(F.shiftright(place, 15).alias("part"), place.bitwiseAND(F.lit(32767)).alias("bit"))
     bitmap = np.zeros(1 << bits - 3, np.uint8)  # 2 MB, whatever the benchmark's size
     for part, chunk in filled.groupBy("part").agg(F.expr("bitmap_construct_agg(bit)")).toLocalIterator():
         bitmap[part * 4096 : (part + 1) * 4096] = np.frombuffer(bytes(chunk), np.uint8)
-    found = template_windows(docs, "doc_id", width, bits, bitmap).withColumnRenamed("key", "doc_id")
-    pairs = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip(F.col("item.slots").alias("a"), F.col("slots").alias("b")))))
+    found = stored(stretches(docs, width, longest, bits, bitmap), "stretches")
+    pairs = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip(F.col("theirs").alias("a"), F.col("slots").alias("b")))))
     originals = F.array_distinct(F.transform("pairs", lambda p: p["a"]))
-    return (
-        found.join(items, "window")
-        .groupBy("doc_id", F.col("item.key").alias("item_id"), (F.col("place") - F.col("item.place")).alias("shift"))
-        .agg(F.count("*").alias("n"), pairs.alias("pairs"))
+    aligned = (
+        found.select("stretch", "window", "place", "slots").distinct()
+        .join(items.select("window", "item_id", F.col("place").alias("start"), F.col("slots").alias("theirs")), "window")
+        .groupBy("stretch", "item_id", (F.col("place") - F.col("start")).alias("shift"))
+        .agg(F.collect_set("place").alias("places"), pairs.alias("pairs"))
         .where(F.size(originals) == F.size("pairs"))
-        .groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.sum("n").alias("n_windows"))
+    )
+    matched = aligned.select("stretch", "item_id", F.explode("places").alias("place")).groupBy("stretch").agg(
+        F.collect_set("item_id").alias("items"), F.count_distinct("place").alias("n"))
+    return (
+        found.where("opens").select("doc_id", "stretch").join(stored(matched, "matched-stretches"), "stretch")
+        .groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("item_ids"), F.sum("n").alias("n_windows"))
         .where(F.col("n_windows") >= least_windows)
     )
