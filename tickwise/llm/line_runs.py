@@ -11,13 +11,20 @@ DOC = ["doc_id", "text_hash"]
 
 
 def line_sequence(docs: DataFrame) -> DataFrame:
-    """Every line with a word, numbered by ``place`` in document order over the whole corpus."""
+    """Every line with a word, numbered by ``place`` in document order over the whole corpus.
+
+    Places have no gaps: each partition goes on where the one before ends.
+    """
     lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line", "body"))
     lines = lines.where(F.col("body").rlike(r"[^\x20\x09-\x0D]")).select(
         *DOC, "line", F.unhex(F.md5("body")).alias("id"), F.size(F.array_remove(F.split("body", r"[\x20\x09-\x0D]+"), "")).alias("words"))
     order = [*DOC, "line"]
     lines = lines.distinct().repartitionByRange(*order).sortWithinPartitions(*order)
-    return stored(lines.withColumn("place", F.monotonically_increasing_id()), "lines")
+    at = F.monotonically_increasing_id()  # the partition's number, then 33 bits for the row
+    lines = stored(lines.select("*", at.bitwiseAND(F.lit((1 << 33) - 1)).alias("row"), F.shiftright(at, 33).alias("part")), "lines")
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = lines.groupBy("part").agg(F.count("*").alias("n")).select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    return lines.join(stored(starts, "line-starts"), "part").withColumn("place", F.col("start") + F.col("row")).drop("part", "start", "row")
 
 
 def _name(rows: DataFrame, *key: str) -> DataFrame:
