@@ -28,41 +28,51 @@ EDGES = re.compile(r"^[^\w%]+|[^\w%]+$")
 SENTENCE_END = re.compile(r"[.!?:]\W*$")
 
 
-class Templates:
-    """Turns texts into template tokens: hashes of plain words and typed placeholders."""
+class Templates(dict):
+    """Numbers words as they come up, and turns texts into template tokens."""
 
     def __init__(self, most_words: int = 1 << 20):
+        super().__init__()
         self.most_words = most_words
-        self.seen: dict[str, tuple[int, int, str]] = {}
+        self.cores, self.hashes, self.flags = [], np.empty(1 << 12, np.uint64), np.empty(1 << 12, np.int8)
 
-    def _word(self, raw: str) -> tuple[int, int, str]:
-        """(hash, flags, core); flags: 1 number, 2 capital, 4 unit, 8 ends a sentence."""
-        core = EDGES.sub("", raw)
+    def __missing__(self, raw: str) -> int:
+        """Flags: 1 number, 2 capital, 4 unit, 8 ends a sentence, 16 no word."""
+        n, letters = len(self), raw.isalpha()
+        core = raw if letters else EDGES.sub("", raw)
         low = core.lower()
-        flags = any(c.isdigit() for c in core) | 2 * core[:1].isupper() | 4 * (low in UNITS) | 8 * bool(SENTENCE_END.search(raw))
-        if len(self.seen) >= self.most_words:
-            self.seen.clear()
-        self.seen[raw] = found = (xxhash.xxh64_intdigest(low), int(flags), low)
-        return found
+        if n == len(self.hashes):
+            self.hashes, self.flags = np.resize(self.hashes, 2 * n), np.resize(self.flags, 2 * n)
+        self.hashes[n] = xxhash.xxh64_intdigest(low)
+        flags = 2 * core[:1].isupper() | 4 * (low in UNITS) | 16 * (not core)
+        if not letters:
+            flags |= any(map(str.isdigit, core)) | 8 * bool(SENTENCE_END.search(raw))
+        self.flags[n] = flags
+        self.cores.append(low)
+        self[raw] = n
+        return n
 
     def read(self, text: str | None) -> Text:
         """The words of a text. Names are capitalised words inside a sentence."""
-        seen = self.seen
-        words = [seen.get(raw) or self._word(raw) for raw in (text or "").split()]
-        words = [w for w in words if w[2]]
-        flags = np.fromiter((w[1] for w in words), np.int8, len(words))
+        if len(self) >= self.most_words:
+            self.clear()
+            self.cores = []
+        words = np.array(list(map(self.__getitem__, (text or "").split())), int)
+        words = words[self.flags[words] < 16]
+        flags = self.flags[words]
         number, after = (flags & 1) > 0, np.roll(flags, 1)
         after[:1] = 8
         kind = np.where(number, NUMBER, np.where((flags & 2 > 0) & (after & 8 == 0), NAME, 0))
         kind = np.where((kind == 0) & (flags & 4 > 0) & (after & 1 > 0), UNIT, kind)
-        plain = np.fromiter((w[0] for w in words), np.uint64, len(words))
-        return Text([w[2] for w in words], kind, plain, np.where(kind > 0, kind.astype(np.uint64), plain))
+        plain = self.hashes[words]
+        return Text(words, self.cores, kind, plain, np.where(kind > 0, kind.astype(np.uint64), plain))
 
 
 class Text(NamedTuple):
-    """Words of a text with their kinds, their hashes, and their template tokens."""
+    """Numbers of a text's words, what they stand for, and the words' kinds, hashes and template tokens."""
 
-    words: list[str]
+    words: np.ndarray
+    cores: list[str]
     kind: np.ndarray
     plain: np.ndarray
     tokens: np.ndarray
@@ -103,7 +113,7 @@ class Text(NamedTuple):
 
     def slots(self, begin: int, end: int, numbers: dict[str, int]) -> list[int]:
         """The slot values between two places, numbered as they come up."""
-        return [numbers.setdefault(self.words[j], len(numbers)) for j in range(begin, end) if self.kind[j]]
+        return [numbers.setdefault(self.cores[self.words[j]], len(numbers)) for j in range(begin, end) if self.kind[j]]
 
 
 def item_windows(benchmark: DataFrame, width: int, short: int) -> DataFrame:
