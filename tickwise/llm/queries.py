@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickwise.llm import (
-    chat, decontamination, licenses, line_runs, mixing, quality, secrets, sharding, simhash, tokens,
+    chat, decontamination, lexical_search, licenses, line_runs, mixing, quality, secrets, sharding, simhash, tokens, warc,
 )
 from tickwise.llm.corpus import read
+from tickwise.session import new_work_dir
 
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
@@ -48,3 +50,16 @@ def token_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
     return line_runs.without_repeated_runs(read(spark, root, "documents"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to web archives and read back what each record holds."""
+    path = new_work_dir(spark, "archives")
+    warc.write_archives(read(spark, root, "pages"), path)
+    records = warc.resolved_records(warc.read_archives(spark, path))
+    return records.withColumns({"page_id": F.col("page_id").cast("long"), "refers_to": F.col("refers_to").cast("long")})
+
+
+def benchmark_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The documents that fit each benchmark item best."""
+    return lexical_search.best_documents(read(spark, root, "documents"), read(spark, root, "benchmark"))
