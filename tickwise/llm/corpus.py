@@ -41,6 +41,11 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def hash_place(key: Column, parts: int) -> Column:
+    """Where ``numbered`` puts a key: its piece, then its place in the piece."""
+    return F.struct(F.pmod(F.xxhash64(F.lit(7), key), F.lit(parts)).alias("piece"), F.xxhash64(key).alias("hash"))
+
+
 def numbered(
     df: DataFrame, by: list[str], key: str, slot: str, parts: int = 1024, groups: DataFrame | None = None
 ) -> DataFrame:
@@ -52,7 +57,7 @@ def numbered(
     must not be null. ``groups`` may hold one row of further columns per group;
     they travel with the pieces' starts, so a large group stays spread.
     """
-    cut = df.withColumn("_piece", F.pmod(F.xxhash64(F.lit(7), key), F.lit(parts)))
+    cut = df.withColumn("_piece", hash_place(F.col(key), parts)["piece"])
     before = Window.partitionBy(*by).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
         cut.groupBy(*by, "_piece").agg(F.count("*").alias("_rows"))
@@ -67,3 +72,20 @@ def numbered(
         .withColumn(slot, (F.col("_start") + F.col("_rank")).cast("long"))
         .drop("_piece", "_rank", "_start")
     )
+
+
+def parted_by_keys(rows: DataFrame, key: Column, keys: DataFrame, most_bits: int = 1 << 23) -> tuple[DataFrame, DataFrame]:
+    """``rows`` whose ``key`` (a long) may be in the one column of ``keys``, and those whose key surely isn't.
+
+    A join then moves the first part only. Keys are hashed to about 8 bits
+    each, at most ``most_bits``, which are broadcast as numbers of 64 bits: 131,072
+    rows at most. Beyond that, more rows count as possible ones.
+    """
+    bits = min(most_bits, max(64, 8 * keys.count()))
+    bit = lambda of: F.pmod(F.xxhash64(F.lit(11), of), F.lit(bits))
+    here = bit(F.col(keys.columns[0]))
+    masks = keys.select((here / 64).cast("int").alias("_word"), F.expr("1L").alias("one"), (here % 64).cast("int").alias("at"))
+    masks = masks.groupBy("_word").agg(F.bit_or(F.expr("shiftleft(one, at)")).alias("_mask"))
+    marked = rows.withColumn("_bit", bit(key)).withColumn("_word", (F.col("_bit") / 64).cast("int")).join(F.broadcast(masks), "_word", "left")
+    may = F.coalesce(F.expr("shiftright(_mask, int(_bit % 64)) & 1L") == 1, F.lit(False))
+    return marked.where(may).select(*rows.columns), marked.where(~may).select(*rows.columns)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.llm.corpus import fixed, stored
+from tickwise.llm.corpus import fixed, parted_by_keys, stored
 
 DOC = ["doc_id", "text_hash"]
 
@@ -28,9 +28,17 @@ def line_sequence(docs: DataFrame) -> DataFrame:
 
 
 def _name(rows: DataFrame, *key: str) -> DataFrame:
-    """Name each repeated key by the first place where it occurs; drop the others."""
-    first = rows.groupBy(*key).agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return rows.join(first, [*key]).select("place", F.col("first").alias("name"))
+    """Name each repeated key by the first place where it occurs; drop the others.
+
+    Keys that hold over a thousandth of the rows, so under a thousand keys, are
+    named where their rows are; no task gets all rows of such a key.
+    """
+    often = rows.count() / 1000
+    first = stored(rows.groupBy(*key).agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1"), "first-places")
+    common, others = first.where(F.col("n") > often).drop("n"), first.where(F.col("n") <= often).drop("n")
+    named = rows.join(F.broadcast(common), [*key], "left")
+    rest = named.where("first is null").drop("first").join(others, [*key])
+    return named.where("first is not null").select("place", F.col("first").alias("name")).union(rest.select("place", F.col("first").alias("name")))
 
 
 def prefix_names(lines: DataFrame, most_lines: int) -> list[DataFrame]:
@@ -59,7 +67,7 @@ def repeated_runs(docs: DataFrame, least_words: int = 50) -> DataFrame:
     """Later copies of line runs: ``doc_id, text_hash, first_line, last_line``.
 
     A run counts if it holds ``least_words`` words or more and occurs before,
-    in the order of ids. Lines without a word neither break nor start a run.
+    in the order of ids; a copy that overlaps the first one isn't counted. Lines without a word neither break nor start a run.
     Every such run is covered by its shortest windows of enough words from each
     line onwards and backwards; overlapping windows are joined to runs.
     """
@@ -81,7 +89,7 @@ def repeated_runs(docs: DataFrame, least_words: int = 50) -> DataFrame:
         tail = names.select(F.col("place").alias("tail_place"), F.col("name").alias("tail"))
         named = own.join(names, "place").join(tail, F.col("tail_place") == F.col("place") + F.col("n") - length)
         first = named.groupBy("n", "name", "tail").agg(F.min("place").alias("first"))
-        found = named.join(first, ["n", "name", "tail"]).where("place > first").select(*DOC, "first_line", "last_line")
+        found = named.join(first, ["n", "name", "tail"]).where("place >= first + n").select(*DOC, "first_line", "last_line")
         later = found if later is None else later.union(found)
     order = Window.partitionBy(*DOC).orderBy("first_line", "last_line")
     reach = F.max("last_line").over(order.rowsBetween(Window.unboundedPreceding, -1))
@@ -99,8 +107,11 @@ def without_repeated_runs(docs: DataFrame, least_words: int = 50) -> DataFrame:
     """
     runs = repeated_runs(docs, least_words).groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("first_line", "last_line")).alias("runs"))
     runs = stored(runs.select(F.col("doc_id").alias("of"), F.col("text_hash").alias("hash"), "runs"), "runs")
-    texts = docs.select("doc_id", "text").join(runs, (F.col("doc_id") == F.col("of")) & (F.xxhash64("text") == F.col("hash")), "left")
+    docs = docs.select("doc_id", "text")
+    may, others = parted_by_keys(docs, F.xxhash64("doc_id"), runs.select(F.xxhash64("of")))
+    texts = may.join(runs, (F.col("doc_id") == F.col("of")) & (F.xxhash64("text") == F.col("hash")), "left")
     outside = lambda _, i: ~F.exists("runs", lambda run: i.between(run["first_line"], run["last_line"]))
     kept = F.when(F.col("runs").isNull(), F.col("text")).otherwise(F.array_join(F.filter(F.split("text", "\n"), outside), "\n"))
     deleted = F.aggregate("runs", F.lit(0), lambda n, run: n + run["last_line"] - run["first_line"] + 1)
-    return texts.select("doc_id", kept.alias("text"), F.coalesce(deleted, F.lit(0)).cast("long").alias("n_deleted_lines"))
+    return texts.select("doc_id", kept.alias("text"), F.coalesce(deleted, F.lit(0)).cast("long").alias("n_deleted_lines")).union(
+        others.withColumn("n_deleted_lines", F.lit(0).cast("long")))

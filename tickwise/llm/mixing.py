@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.llm.corpus import numbered, stored, words
+from tickwise.llm.corpus import hash_place, numbered, stored, words
+
+#: Pieces that the documents of one source and size are numbered in.
+PIECES = 64
 
 
 def source_targets(sizes: DataFrame, cap: int = 3) -> DataFrame:
@@ -71,13 +74,13 @@ def tilts(cells: DataFrame, targets: DataFrame, cap: int = 3, most_steps: int =
     return state.select("source", "mean", F.round("tilt", 9).alias("tilt"))
 
 
-def mix(docs: DataFrame, cap: int = 3) -> DataFrame:
-    """Copies of every document that bring each source near its target.
+def _cell(text: Column) -> Column:
+    """Documents of one source and size are alike to the mix."""
+    return F.to_json(F.struct("source", F.size(words(text)).cast("long").alias("size")))
 
-    Needs ``doc_id, text, source``; null texts have size 0 and are taken once.
-    Rates are rounded over a source's sizes from the largest down, carrying
-    the error, so only small documents decide what is left over.
-    """
+
+def _ranked(docs: DataFrame, cap: int) -> DataFrame:
+    """Every document's ``slot`` in its cell of ``n``, to which the mix gives ``copies`` in all."""
     sized = stored(docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size")), "sizes")
     targets = stored(source_targets(sized, cap), "targets")
     cells = stored(sized.groupBy("source", "size").agg(F.count("*").alias("n")), "cells")
@@ -95,9 +98,39 @@ def mix(docs: DataFrame, cap: int = 3) -> DataFrame:
 
     counts = rated.groupBy("source").applyInPandas(whole, "source string, size long, n long, copies long")
     totals = targets.select(F.col("source").alias("of"), "source_size", "target")
-    cell = F.to_json(F.struct("source", "size")).alias("cell")
+    cell = F.to_json(F.struct("source", F.col("size").cast("long").alias("size"))).alias("cell")
     counts = counts.join(totals, F.col("source").eqNullSafe(F.col("of"))).select(cell, "n", "copies", "source_size", "target")
-    ranked = numbered(sized.select("doc_id", "size", cell), ["cell"], "doc_id", "slot", parts=64, groups=stored(counts, "copies"))
+    return numbered(sized.select("doc_id", "size", cell), ["cell"], "doc_id", "slot", parts=PIECES, groups=stored(counts, "copies"))
+
+
+def mix(docs: DataFrame, cap: int = 3) -> DataFrame:
+    """Copies of every document that bring each source near its target.
+
+    Needs ``doc_id, text, source``; null texts have size 0 and are taken once.
+    Rates are rounded over a source's sizes from the largest down, carrying
+    the error, so only small documents decide what is left over. Rows that
+    repeat an id are documents of their own.
+    """
     copies = F.floor(F.col("copies") / F.col("n")) + (F.col("slot") < F.col("copies") % F.col("n")).cast("long")
-    return ranked.withColumn("copies", copies).select(
+    return _ranked(docs, cap).withColumn("copies", copies).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies")
+
+
+def repeat_to_targets(docs: DataFrame, cap: int = 3, most_cells: int = 1_000_000) -> DataFrame:
+    """``docs`` with every row repeated or dropped as ``mix`` decides, columns unchanged.
+
+    Texts stay where they are: they only meet one row for each source and size,
+    which holds the number of copies and up to which place in hash order
+    documents get one more. That table is broadcast up to ``most_cells`` rows.
+    Rows that share an id and a size are repeated alike.
+    """
+    place = hash_place(F.col("doc_id"), PIECES)
+    more = F.col("copies") % F.col("n")
+    rules = stored(_ranked(docs, cap).groupBy("cell").agg(
+        F.max(F.floor(F.col("copies") / F.col("n"))).cast("int").alias("least"),
+        F.max(F.when(F.col("slot") < more, place)).alias("last")), "copy-rules")
+    rules = F.broadcast(rules) if rules.count() <= most_cells else rules
+    placed = docs.select(F.struct(*docs.columns).alias("doc"), _cell(F.col("text")).alias("cell"), place.alias("place"))
+    times = F.col("least") + F.coalesce(F.col("place") <= F.col("last"), F.lit(False)).cast("int")
+    return placed.join(rules, "cell").select("doc", times.alias("times")).where("times > 0").select(
+        "doc", F.explode(F.sequence(F.lit(1), "times"))).select("doc.*")
