@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.llm import decontamination, mixing, quality, sharding, simhash
-from tickwise.llm.corpus import read, stored
+from tickwise.llm.corpus import parted_by_keys, read, stored
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without those whose id is in ``ids``; the ids are few and stored, so Spark can size them."""
+    """``docs`` without those whose id is in ``ids``; only texts that may be among them can get shuffled."""
     gone = stored(ids.select(F.col("doc_id").alias("gone")), "removed")
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone"]), "left_anti")
+    may, others = parted_by_keys(docs, F.xxhash64("doc_id"), gone.select(F.xxhash64("gone")))
+    return others.unionByName(may.join(gone, may["doc_id"].eqNullSafe(gone["gone"]), "left_anti"))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,17 +38,13 @@ def decontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or drop documents so that sources meet their target weights.
 
-    Rows that share an id are all repeated as often as the most repeated of them.
+    Rows that share an id and a size are repeated alike; those with null texts stay once.
     """
-    taken = mixing.mix(docs).groupBy("doc_id").agg(F.max("copies").alias("n")).where("n > 0")
-    taken = stored(taken.select(F.struct("doc_id", "n").alias("_taken")), "copies")
-    repeated = docs.join(taken, docs["doc_id"].eqNullSafe(F.col("_taken.doc_id")))
-    times = F.explode(F.sequence(F.lit(1), F.col("_taken.n").cast("int"))).alias("_copy")
-    return repeated.select(*[docs[c] for c in docs.columns], times).drop("_copy")
+    return mixing.repeat_to_targets(docs)
 
 
 def sharded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the shard that each document belongs to."""
+    """Add the ``shard`` that each document belongs to; it replaces a column of that name."""
     return docs.withColumn("shard", sharding.shard_of(F.col("doc_id"), sharding.layout(16)))
 
 
