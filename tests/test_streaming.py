@@ -211,3 +211,34 @@ def test_empty_topics_give_empty_results(spark, small, workdir):
 def test_persist_rerun_keeps_the_table(spark, small, workdir):
     first = rows(live_quotes.trade_persist_stream(spark, small, out=workdir))
     assert first and rows(live_quotes.trade_persist_stream(spark, small, out=workdir)) == first
+
+
+def test_change_feed_gives_the_intervals_whatever_the_cut(spark, small, workdir):
+    from tickwise.streaming.keyed_state import intervals_of
+
+    commands = spark.read.parquet(f"{small}/watch_commands.parquet")
+    middle = commands.agg(F.expr("percentile_approx(seq, 0.5)")).first()[0]
+    for half in (commands.where(F.col("seq") <= middle), commands.where(F.col("seq") >= middle)):  # one command comes again
+        half.coalesce(1).write.mode("append").parquet(f"{workdir}/t/watch_commands.parquet")
+        live = live_charts.watch_interval_changes(spark, f"{workdir}/t", out=f"{workdir}/cut")
+        seen = commands.where(F.col("seq") <= live.agg(F.max("seq")).first()[0])
+        assert rows(intervals_of(live)) == rows(live_charts.watch_intervals(seen))
+    assert rows(live) == rows(live_charts.watch_interval_changes(spark, small, out=f"{workdir}/whole"))
+    assert rows(intervals_of(live)) == rows(watchlists.watch_intervals(spark, small))
+
+
+def test_chart_state_is_bounded_and_survives_a_restart(spark, workdir):
+    """Made-up points of one symbol in three runs, the last of which brings copies and older points."""
+    from tests.helpers import at, commands, feed
+    from tickwise.streaming.keyed_state import stored_points
+
+    point = lambda i: (i, float(i), "price-averages", {
+        "symbol": "AAA", "last_trade_time": None, "last_sample_time": f"2017-04-28T16:{i // 60:02}:{i % 60:02}Z", "average": i})
+    commands(spark, [(1, 100.0, 7, "add", "AAA"), (2, 0.0, 8, "add", "AAA"), (3, 0.0, 8, "add", "BBB")]).write.parquet(
+        f"{workdir}/t/watch_commands.parquet")
+    for batch in (range(60, 150), range(150, 250), [*range(30), *range(150, 180)]):
+        feed(spark, [point(i) for i in batch]).write.mode("append").parquet(f"{workdir}/t/summary_feed.parquet")
+        charts = live_charts.viewer_chart_stream(spark, f"{workdir}/t", out=f"{workdir}/out", n=60)
+        assert stored_points(spark, f"{workdir}/out/_checkpoints/newest").count() == 60
+    got = {(r["viewer_id"], r["symbol"]): [p["y"] for p in r["values"]] for r in charts.collect()}
+    assert got == {(7, "AAA"): list(range(190, 250)), (8, "AAA"): list(range(190, 250)), (8, "BBB"): []}

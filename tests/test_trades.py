@@ -1,6 +1,7 @@
 """Last-write-wins trade table: order-free and idempotent."""
 
 import datetime as dt
+import os
 
 from tickwise.operators.trades import latest_trades, read_trade_table, store_trades, upsert_trades, write_trade_table
 from tickwise.schemas import TRADE
@@ -82,3 +83,21 @@ def test_named_table_reads_last_writes_after_every_run(spark):
     for _ in range(2):  # a repeated run changes nothing
         store_trades(_df(spark, WRITES[3:]), "named_table_test", "trades")
         assert _as_dict(spark.table("named_table_test.trades")) == EXPECTED
+
+
+def test_a_new_process_finds_the_table_again(spark, data_root, workdir):
+    """The storage job runs twice over the same folder, each time in a process of its own."""
+    import subprocess
+    import sys
+
+    job = f"""
+from pyspark.sql import SparkSession
+from tickwise.streaming.quotes import trade_persist_stream
+spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.sql.shuffle.partitions", "4")
+         .config("spark.sql.warehouse.dir", {workdir + "/warehouse"!r}).getOrCreate())
+trades = trade_persist_stream(spark, {data_root + "/sf0.001"!r}, out={workdir + "/job"!r}, table="trades")
+print("found", trades.count(), spark.sql("SELECT sum(hash(*)) FROM market.trades").first()[0])
+"""
+    runs = [subprocess.run([sys.executable, "-c", job], capture_output=True, text=True, cwd=os.getcwd()) for _ in range(2)]
+    first, second = (run.stdout.strip().splitlines()[-1:] for run in runs)
+    assert first == second and first[0].startswith("found ") and not first[0].startswith("found 0"), runs[1].stderr[-2000:]

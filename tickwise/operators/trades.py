@@ -17,14 +17,15 @@ TRADE_COLUMNS = ["stock_symbol", "trade_time", "trade_price", "seq", "trade_date
 TRADE_KEY = ["stock_symbol", "trade_time"]
 
 
-def to_trades(valid_quotes: DataFrame) -> DataFrame:
+def to_trades(valid_quotes: DataFrame, order: tuple[str, ...] = ("seq",)) -> DataFrame:
     """Storage rows from valid quotes (trade time required); the price is
-    narrowed to a 32-bit float, as the table stores it."""
+    narrowed to a 32-bit float, as the table stores it. ``order`` names the
+    columns that tell which write of a key is the last."""
     return valid_quotes.select(
         F.col("symbol").alias("stock_symbol"),
         "trade_time",
         F.col("price").cast("float").alias("trade_price"),
-        "seq",
+        *order,
         F.to_date("trade_time").alias("trade_date"),
     )
 
@@ -70,26 +71,45 @@ def read_trade_table(spark: SparkSession, path: str) -> DataFrame:
     return latest_trades(spark.read.schema(TRADE).parquet(path))
 
 
-def store_trades(trades: DataFrame, database: str, table: str) -> None:
-    """Append writes to the named trade table; create it in the warehouse only if missing.
+#: Columns that can tell which write of a key is the last.
+ORDER_TYPES = {"seq": "BIGINT", "timestamp": "TIMESTAMP", "partition": "INT", "offset": "BIGINT"}
 
-    ``<table>_writes`` holds every write, partitioned by date. ``<table>`` is
-    what users read: a view giving each key's last write, so a run that is
-    repeated changes nothing.
+
+def named_trades(spark: SparkSession, database: str, table: str, order: tuple[str, ...] = ("seq",)) -> DataFrame:
+    """The trade table by its name, each key's last write; created if missing.
+
+    The writes lie at a fixed place in the database's folder. If the catalog
+    doesn't know them, as after a restart without a metastore, they are
+    registered again with the partitions that are there.
     """
-    spark, name = trades.sparkSession, f"`{database}`.`{table}`"
-    writes = f"`{database}`.`{table}_writes`"
+    name, stored = f"`{database}`.`{table}`", f"`{database}`.`{table}_writes`"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {writes} (stock_symbol STRING, trade_time TIMESTAMP, trade_price FLOAT, "
-        "seq BIGINT, trade_date DATE) USING parquet PARTITIONED BY (trade_date)"
-    )
-    cluster_trades(trades.select(*TRADE_COLUMNS)).write.mode("append").insertInto(writes)
+    if not spark.catalog.tableExists(f"{database}.{table}_writes"):
+        place = spark.sql(f"DESCRIBE DATABASE `{database}`").where("info_name = 'Location'").first()["info_value"]
+        kinds = ", ".join(f"`{column}` {ORDER_TYPES[column]}" for column in order)
+        columns = f"stock_symbol STRING, trade_time TIMESTAMP, trade_price FLOAT, {kinds}, trade_date DATE"
+        folder = f"{place}/{table}_writes"
+        spark.createDataFrame([], columns).write.mode("ignore").partitionBy("trade_date").parquet(folder)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {stored} ({columns}) USING parquet PARTITIONED BY (trade_date) LOCATION '{folder}'")
+        spark.sql(f"ALTER TABLE {stored} RECOVER PARTITIONS")
+    last = f"struct({', '.join(order)})"
     spark.sql(
         f"""
         CREATE VIEW IF NOT EXISTS {name} AS
-        SELECT stock_symbol, trade_time, max_by(trade_price, seq) AS trade_price, max(seq) AS seq,
-               max_by(trade_date, seq) AS trade_date
-        FROM {writes} GROUP BY stock_symbol, trade_time
+        SELECT stock_symbol, trade_time, max_by(trade_price, {last}) AS trade_price,
+               {", ".join(f"max({last}).{column} AS {column}" for column in order)}, max_by(trade_date, {last}) AS trade_date
+        FROM {stored} GROUP BY stock_symbol, trade_time
         """
     )
+    return spark.table(name)
+
+
+def store_trades(trades: DataFrame, database: str, table: str, order: tuple[str, ...] = ("seq",)) -> None:
+    """Append writes to the named trade table; create it in the warehouse only if missing.
+
+    ``<table>_writes`` holds every write, partitioned by date. ``<table>`` is
+    what users read: a view giving each key's last write by ``order``, so a run
+    that is repeated changes nothing.
+    """
+    named_trades(trades.sparkSession, database, table, order)
+    cluster_trades(trades.select(*TRADE_KEY, "trade_price", *order, "trade_date")).write.mode("append").insertInto(f"`{database}`.`{table}_writes`")

@@ -81,8 +81,8 @@ def read_kafka_stream(
     return kafka_messages(raw)
 
 
-def kafka_messages(records: DataFrame) -> DataFrame:
-    """Kafka records with the message schema.
+def kafka_messages(records: DataFrame, *keep: str) -> DataFrame:
+    """Kafka records with the message schema, and the columns to ``keep`` as they are.
 
     ``seq`` combines partition and offset, so it is unique in the topic and
     ordered within a partition; messages of one symbol are ordered when the
@@ -92,4 +92,5 @@ def kafka_messages(records: DataFrame) -> DataFrame:
         (F.shiftleft(F.col("partition").cast("long"), 44) + F.col("offset")).alias("seq"),
         F.col("timestamp").alias("arrival_ts"),
         F.col("value"),
+        *keep,
     )

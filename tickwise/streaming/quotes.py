@@ -17,11 +17,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tickwise.operators.quotes import decode_quotes, with_reject_reason
 from tickwise.operators.summaries import summarize_stream
-from tickwise.operators.trades import TRADE_COLUMNS, store_trades, to_trades
-from tickwise.schemas import TRADE
+from tickwise.operators.trades import TRADE_COLUMNS, named_trades, store_trades, to_trades
 from tickwise.session import new_work_dir, prepare
 from tickwise.sources.topics import read_topic_stream
 from tickwise.streaming.runner import (
@@ -214,6 +214,26 @@ def stream_dedup_messages(spark: SparkSession, root: str, out: str | None = None
     return spark.read.schema(messages.schema).parquet(f"{base}/messages").select("seq", "arrival_ts", "value")
 
 
+def trade_writer(tagged: DataFrame, database: str, table: str, base: str, order: tuple[str, ...] = ("seq",)) -> DataStreamWriter:
+    """A writer that appends the valid quotes of a stream to a named trade table
+    and the others, with their reason, to ``<base>/quarantine``. Each batch is
+    decoded once for both. The name exists before the first message."""
+    spark = tagged.sparkSession
+    tagged = tagged.select(*dict.fromkeys(["seq", "arrival_ts", "reason", "symbol", "price", "trade_time", "value", *order]))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            store_trades(to_trades(batch.where(F.col("reason").isNull()), order), database, table, order)
+            add_unseen(rejected(batch), f"{base}/quarantine", batch_id)
+        finally:
+            batch.unpersist()
+
+    named_trades(spark, database, table, order)
+    seed_batches(tagged, f"{base}/quarantine", rejected(tagged).schema)
+    return tagged.writeStream.outputMode("append").foreachBatch(write_batch)
+
+
 def trade_persist_stream(
     spark: SparkSession,
     root: str,
@@ -226,26 +246,12 @@ def trade_persist_stream(
     Trades are appended with the ``seq`` of their message, and the name reads
     every key's largest ``seq``, so rereading, rerunning or a redelivered
     message changes nothing. Without a ``table`` the name follows from the
-    job's folder, so separate data never share a table and a restart goes on
-    with its own. Each batch is decoded once for the table and the quarantine.
+    job's folder, so separate data never share a table and a restart, in a new
+    process too, goes on with its own.
     """
     base = out or new_work_dir(spark, "trade-persist-stream")
     table = table or f"trades_{uuid.uuid5(uuid.NAMESPACE_URL, base).hex}"
-    tagged = _tagged_stream(spark, root, True, None, False).select(
-        "seq", "arrival_ts", "reason", "symbol", "price", "trade_time", "value"
-    )
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            store_trades(to_trades(batch.where(F.col("reason").isNull())), database, table)
-            add_unseen(rejected(batch), f"{base}/quarantine", batch_id)
-        finally:
-            batch.unpersist()
-
-    store_trades(spark.createDataFrame([], TRADE), database, table)  # the name exists before the first message
-    seed_batches(tagged, f"{base}/quarantine", rejected(tagged).schema)
-    run_available(tagged.writeStream.outputMode("append").foreachBatch(write_batch), f"{base}/_checkpoints/trades")
+    run_available(trade_writer(_tagged_stream(spark, root, True, None, False), database, table, base), f"{base}/_checkpoints/trades")
     spark.catalog.refreshTable(f"{database}.{table}_writes")  # batches wrote in the stream's own session
     return spark.table(f"{database}.{table}").select(*TRADE_COLUMNS)
 
