@@ -101,3 +101,35 @@ print("found", trades.count(), spark.sql("SELECT sum(hash(*)) FROM market.trades
     runs = [subprocess.run([sys.executable, "-c", job], capture_output=True, text=True, cwd=os.getcwd()) for _ in range(2)]
     first, second = (run.stdout.strip().splitlines()[-1:] for run in runs)
     assert first == second and first[0].startswith("found ") and not first[0].startswith("found 0"), runs[1].stderr[-2000:]
+
+
+def test_merge_writes_only_changed_dates(spark, workdir):
+    """Made-up trades on three dates: one changes, one is touched in vain, one isn't touched."""
+    from tickwise.operators.trades import merge_by_date, read_merged_trades
+
+    trade = lambda day, price, seq: ("AAA", dt.datetime(2026, 3, day, 9, tzinfo=U), price, seq, dt.date(2026, 3, day))
+    table = lambda *rows: spark.createDataFrame(list(rows), TRADE)
+    report = lambda df: sorted((r["trade_date"].day, r["n_added"], r["n_replaced"]) for r in df.collect())
+    files = lambda: {r["trade_date"].day: r["f"] for r in read_merged_trades(spark, workdir).selectExpr("trade_date", "input_file_name() f").collect()}
+    assert read_merged_trades(spark, workdir).count() == 0
+    assert report(merge_by_date(table(trade(1, 1.0, 1), trade(2, 2.0, 5), trade(3, 3.0, 1)), workdir)) == [(1, 1, 0), (2, 1, 0), (3, 1, 0)]
+    before, incoming = files(), table(trade(1, 1.0, 7), trade(2, 9.0, 4), trade(4, 4.0, 8), trade(4, 5.0, 9))
+    assert report(merge_by_date(incoming, workdir)) == [(1, 0, 1), (4, 1, 0)]
+    after = files()
+    assert [after[day] == before.get(day) for day in (1, 2, 3, 4)] == [False, True, True, False]
+    assert merge_by_date(incoming, workdir).count() == 0 and files() == after
+    got = {r["trade_time"].day: (r["trade_price"], r["seq"]) for r in read_merged_trades(spark, workdir).collect()}
+    assert got == {1: (1.0, 7), 2: (2.0, 5), 3: (3.0, 1), 4: (5.0, 9)}
+
+
+def test_merge_by_date_equals_the_backfill(spark, data_root, workdir):
+    from tests.compare import spark_rows
+    from tickwise.operators.trades import read_merged_trades
+    from tickwise.plans import trades
+
+    root = f"{data_root}/sf0.001"
+    report = trades.trade_table_merge_by_date(spark, root, out=workdir).collect()
+    merged, want = read_merged_trades(spark, f"{workdir}/trades"), trades.trade_table_backfill(spark, root)
+    assert spark_rows(merged, want.columns) == spark_rows(want, want.columns)
+    assert all(r["n_after"] == r["n_before"] + r["n_added"] and r["rewritten"] == (r["n_added"] + r["n_replaced"] > 0) for r in report)
+    assert sum(r["n_after"] for r in report) == want.count() and {r["rewritten"] for r in report} == {True, False}

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.schemas import TRADE
+from tickwise.sources.versions import commit_version, committed, write_version
 
 TRADE_COLUMNS = ["stock_symbol", "trade_time", "trade_price", "seq", "trade_date"]
 TRADE_KEY = ["stock_symbol", "trade_time"]
@@ -113,3 +114,55 @@ def store_trades(trades: DataFrame, database: str, table: str, order: tuple[str,
     """
     named_trades(trades.sparkSession, database, table, order)
     cluster_trades(trades.select(*TRADE_KEY, "trade_price", *order, "trade_date")).write.mode("append").insertInto(f"`{database}`.`{table}_writes`")
+
+
+MERGE = "merge long, trade_date date, version string"
+
+
+def _dates_by_version(spark: SparkSession, path: str) -> list[tuple[str, str]]:
+    """``(date, version)``: which version holds each date of a merged table. One entry per date."""
+    newest = committed(spark, path, MERGE).groupBy("trade_date").agg(F.max_by("version", "merge").alias("version"))
+    return [(str(date), version) for date, version in newest.collect()]
+
+
+def _read_dates(spark: SparkSession, path: str, dates: list[tuple[str, str]]) -> DataFrame:
+    if not dates:
+        return spark.createDataFrame([], TRADE)
+    folders = [f"{path}/data/version={version}/trade_date={date}" for date, version in dates]
+    return spark.read.schema(TRADE).option("basePath", f"{path}/data").parquet(*folders).select(*TRADE_COLUMNS)
+
+
+def read_merged_trades(spark: SparkSession, path: str) -> DataFrame:
+    """A table kept by ``merge_by_date``: one row per key."""
+    return _read_dates(spark, path, _dates_by_version(spark, path))
+
+
+def merge_by_date(incoming: DataFrame, path: str) -> DataFrame:
+    """Merge trades into the table at ``path``, writing only the dates that change.
+
+    An incoming row is added if its key is new, and replaces the stored one if
+    its ``seq`` is larger. A changed date gets a new version of its files; the
+    others keep theirs, and the same trades merged again change nothing. All
+    dates change at once: readers see the table before or after the merge.
+    Returns ``trade_date, n_added, n_replaced`` of the changed dates.
+    """
+    spark = incoming.sparkSession
+    new = latest_trades(incoming).persist()
+    try:
+        touched = {str(row[0]) for row in new.select("trade_date").distinct().collect()}
+        dates = [entry for entry in _dates_by_version(spark, path) if entry[0] in touched]
+        stored = _read_dates(spark, path, dates)
+        old = stored.select(*TRADE_KEY, F.col("seq").alias("old_seq"))
+        winners = new.join(old, TRADE_KEY, "left").where("old_seq IS NULL OR seq > old_seq").persist()
+        changes = winners.groupBy("trade_date").agg(
+            F.count(F.when(F.col("old_seq").isNull(), 1)).alias("n_added"), F.count("old_seq").alias("n_replaced")).collect()
+        if changes:
+            changed = {str(row["trade_date"]) for row in changes}
+            before = _read_dates(spark, path, [entry for entry in dates if entry[0] in changed])
+            version = write_version(cluster_trades(upsert_trades(before, winners)), path, ("trade_date",))
+            merge = (committed(spark, path, MERGE).agg(F.max("merge")).first()[0] or 0) + 1
+            commit_version(path, spark.createDataFrame([(merge, row["trade_date"], version) for row in changes], MERGE))
+        winners.unpersist()
+    finally:
+        new.unpersist()
+    return spark.createDataFrame(changes, "trade_date date, n_added long, n_replaced long")

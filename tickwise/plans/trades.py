@@ -11,6 +11,8 @@ from tickwise.operators.trades import (
     TRADE_COLUMNS,
     TRADE_KEY,
     latest_trades,
+    merge_by_date,
+    read_merged_trades,
     store_trades,
     to_trades,
     upsert_trades,
@@ -57,6 +59,29 @@ def trade_history_compaction(spark: SparkSession, root: str, out: str | None = N
     return spark.read.parquet(path).select(*TRADE_COLUMNS)
 
 
+def trade_table_merge_by_date(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Store the existing trades, merge all quotes into that table, and tell per
+    date how many trades were there, added, replaced and are there now, and
+    whether the date's files changed. The table lies in ``<out>/trades``,
+    rejected messages in ``<out>/quarantine``."""
+    base = out or new_work_dir(spark, "trade-merge-by-date")
+    path = f"{base}/trades"
+    merge_by_date(existing_trades(spark, root), path)
+    files = lambda: read_merged_trades(spark, path).withColumn("file", F.input_file_name()).groupBy("trade_date").agg(
+        F.count(F.lit(1)).alias("n"), F.array_sort(F.collect_set("file")).alias("files"))
+    before = write_and_read(spark, files(), f"{base}/before")
+    incoming = to_trades(stage_decoded(spark, root, base, need_time=True).where(F.col("status") == "valid"))
+    changes = merge_by_date(incoming, path)
+    return (
+        files().alias("now").join(before.alias("before"), "trade_date", "left").join(changes, "trade_date", "left")
+        .select(
+            "trade_date", F.coalesce("before.n", F.lit(0)).alias("n_before"), F.coalesce("n_added", F.lit(0)).alias("n_added"),
+            F.coalesce("n_replaced", F.lit(0)).alias("n_replaced"), F.col("now.n").alias("n_after"),
+            (~F.col("now.files").eqNullSafe(F.col("before.files"))).alias("rewritten"),
+        )
+    )
+
+
 def overwritten_trades(spark: SparkSession, root: str) -> DataFrame:
     """Existing rows that incoming quotes replace with a different price."""
     old = latest_trades(existing_trades(spark, root)).select(
