@@ -12,7 +12,7 @@ def _seconds(ts: Column) -> Column:
     return F.unix_micros(ts) / F.lit(1_000_000.0)
 
 
-def sample_ticks(ticks: DataFrame, start: Column, end: Column, every_seconds: int = 1) -> DataFrame:
+def sample_ticks(ticks: DataFrame, start: Column, end: Column, every_seconds: int = 1, extra: tuple[Column, ...] = ()) -> DataFrame:
     """For every instant ``t`` from ``start`` to ``end`` (timestamp columns;
     instants are whole multiples of ``every_seconds`` since the epoch), each
     symbol's current print: the one with the greatest ``tick_ts <= t``, ties
@@ -22,7 +22,8 @@ def sample_ticks(ticks: DataFrame, start: Column, end: Column, every_seconds: in
     Instead of pairing every instant with every print, each print is expanded
     over the instants during which it is current: from its own time up to, not
     including, the next print of its symbol. ``ticks`` holds
-    ``(tick_id, symbol, tick_ts, price)`` with one row per print.
+    ``(tick_id, symbol, tick_ts, price)`` with one row per print. ``extra``
+    columns are made once for each print, before it is expanded.
     """
     step = F.lit(every_seconds)
     with_next = next_in_key(ticks, "symbol", "tick_ts", "tick_id")
@@ -40,10 +41,9 @@ def sample_ticks(ticks: DataFrame, start: Column, end: Column, every_seconds: in
         "symbol", "tick_id", "tick_ts", "price",
         first_i.cast("long").alias("_lo"), last_i.cast("long").alias("_hi"),
     )
-    expanded = spans.where(F.col("_hi") >= F.col("_lo")).select(
-        "symbol", "tick_id", "price", "tick_ts",
+    made = spans.where(F.col("_hi") >= F.col("_lo")).select("*", *extra)
+    expanded = made.select(
+        *[c for c in made.columns if c not in ("_lo", "_hi")],
         F.explode(F.sequence("_lo", "_hi", step.cast("long"))).alias("_t"),
     )
-    return expanded.select(
-        "symbol", F.timestamp_seconds("_t").alias("sample_ts"), "tick_id", "price", "tick_ts"
-    )
+    return expanded.withColumn("sample_ts", F.timestamp_seconds("_t")).drop("_t")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators.quotes import decode_quotes, one_per_seq, split_invalid, with_reject_reason
+from tickwise.operators.rollups import partial_summaries, roll_up
 from tickwise.operators.summaries import summarize
 from tickwise.session import new_work_dir, prepare, spread_for_cpu
 from tickwise.sources.sinks import write_and_read, write_table
@@ -108,3 +109,14 @@ def summary_whole_batch(spark: SparkSession, root: str) -> DataFrame:
     """One summary per 5-second window over all symbols together, labelled by
     the window's first message, as a single-feed deployment computes it."""
     return summaries(spark, root, by_symbol=False).select(*SUMMARY_COLUMNS)
+
+
+def summary_rollup(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Prices per symbol over hours and days: count, average, range and approximate median.
+
+    The quotes are summarized into ``<out>/partials``, a table that later loads
+    only add to; hours and days come from that table alone.
+    """
+    path = f"{out or new_work_dir(spark, 'summary-rollup')}/partials"
+    partial_summaries(valid_quote_rows(spark, root, need_time=False)).write.mode("append").parquet(path)
+    return roll_up(spark.read.parquet(path))

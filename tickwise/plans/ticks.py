@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.functions.encode import encode_quote
@@ -35,6 +35,12 @@ def price_text(price):
     return F.when(shortest.contains("E"), exact_plain).otherwise(shortest)
 
 
+def quote_message() -> tuple[Column, Column]:
+    """A print's ``last_trade_time`` and its quote message, a one-element JSON array."""
+    last_trade = iso_second_text(F.date_trunc("second", F.col("tick_ts")))
+    return last_trade.alias("last_trade_time"), encode_quote(F.col("symbol"), price_text(F.col("price")), last_trade).alias("value")
+
+
 def quote_ingest(spark: SparkSession, root: str, topic_out: str | None = None, every_seconds: int = 1) -> DataFrame:
     """Poll the quote source once per second: sample each tracked symbol's
     current print and publish it as a one-element JSON quote message.
@@ -50,16 +56,7 @@ def quote_ingest(spark: SparkSession, root: str, topic_out: str | None = None, e
         start = end = F.lit(None).cast("timestamp")
     else:
         start, end = F.timestamp_micros(F.lit(span["lo"])), F.timestamp_micros(F.lit(span["hi"]))
-    sampled = sample_ticks(ticks, start, end, every_seconds)
-    last_trade = iso_second_text(F.date_trunc("second", F.col("tick_ts")))
-    quotes = sampled.select(
-        "symbol",
-        "sample_ts",
-        "tick_id",
-        "price",
-        last_trade.alias("last_trade_time"),
-        encode_quote(F.col("symbol"), price_text(F.col("price")), last_trade).alias("value"),
-    )
+    quotes = sample_ticks(ticks, start, end, every_seconds, extra=quote_message())
     path = topic_out or new_work_dir(spark, "quote-topic")
     publish_messages(quotes, path, key="symbol", ts="sample_ts", extra=["tick_id", "price", "last_trade_time"])
     published = spark.read.parquet(path)
