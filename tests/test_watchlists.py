@@ -65,3 +65,16 @@ def test_watched_symbol_without_points_has_empty_series(spark):
     ivs = open_intervals(watch_intervals(commands(spark, [(1, 0, 1, "add", "ZZZ")])))
     out = current_series(_points(spark, POINTS), ivs).collect()
     assert [(r.symbol, list(r["values"])) for r in out] == [("ZZZ", [])]
+
+
+def test_long_intervals_take_few_blocks(spark):
+    """Every hour of an interval lies in exactly one of its blocks."""
+    from pyspark.sql import functions as F
+
+    from tickwise.operators.series import time_blocks
+
+    spans = [(5, 5), (5, 6), (0, 1024), (31, 33), (1000, 1000 + 8760), (412_345, 412_345 + 8760), (1023, 2049)]
+    rows = spark.createDataFrame(spans, "start long, end long").select("start", "end", time_blocks(F.col("start"), F.col("end")).alias("b")).collect()
+    for row in rows:
+        hours = [h for hours, block in row["b"] for h in range(hours * block, hours * (block + 1))]
+        assert sorted(hours) == list(range(row["start"], row["end"])) and len(row["b"]) < 130

@@ -100,6 +100,7 @@ def quote_summary_stream(
 ) -> DataFrame:
     """Validate the quote stream, quarantine rejects, and publish per-symbol
     (or, with ``by_symbol=False``, whole-feed) summaries per arrival window.
+    Messages are decoded once, into ``<out>/decoded``, which both follow.
 
     A window's summary is published once, when the watermark passes its end, so
     the newest windows stay open for the next run. ``ended`` closes them too, for
@@ -107,9 +108,12 @@ def quote_summary_stream(
     appended to ``<out>/dropped``, one row per run.
     """
     base = out or new_work_dir(spark, "quote-summary-stream")
-    tagged = _tagged_stream(spark, root, False, max_files_per_trigger, topic_folder)
-    run_available(message_folder(rejected(tagged), f"{base}/quarantine"), f"{base}/_checkpoints/quarantine")
-    valid = tagged.where(F.col("reason").isNull()).select("seq", "arrival_ts", "symbol", "price", "last_trade_time")
+    tagged = _tagged_stream(spark, root, False, max_files_per_trigger, topic_folder).select(
+        "seq", "arrival_ts", "reason", "symbol", "price", "last_trade_time", F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"))
+    run_available(append_folder(tagged, f"{base}/decoded"), f"{base}/_checkpoints/decoded")
+    decoded = spark.readStream.schema(tagged.schema).parquet(f"{base}/decoded")
+    run_available(message_folder(rejected(decoded), f"{base}/quarantine"), f"{base}/_checkpoints/quarantine")
+    valid = decoded.where(F.col("reason").isNull()).drop("reason", "value")
     summary = lambda quotes: summarize_stream(quotes, window, by_symbol, watermark=watermark).select(*SUMMARY_COLUMNS)
     published, n_dropped = _run_windows(valid, summary, base, "summaries", ended)
     # one row per run; the total over runs is the stream's drop count
