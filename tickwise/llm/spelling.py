@@ -130,7 +130,7 @@ def _link_shard(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"word": rows["word"].to_numpy()[own], "n_near": count, "form": rows["word"].to_numpy()[best], "form_n": n[best]})
 
 
-def near_words(words: DataFrame, shard_rows: int = 10_000) -> DataFrame:
+def near_words(words: DataFrame, shard_rows: int = 5_000) -> DataFrame:
     """``word, n_near, form, form_n``: for each word with a near one, how many there are and the commonest.
 
     ``words`` holds distinct words with their count ``n``. Of two words one
