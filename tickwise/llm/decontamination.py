@@ -181,8 +181,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, least
     Template windows of documents are hash-joined with those of the items. The
     windows of one alignment count if their slots are filled consistently: one
     value for each original value, though two may get the same. A document
-    leaks if ``least_windows`` or more of its windows count, or one that is a
-    whole item too short for so many. Returns ``doc_id, item_ids, n_windows``.
+    leaks an item if ``least_windows`` or more of its windows count for that
+    item, or one that is a whole item too short for so many. Returns ``doc_id,
+    item_ids, n_windows``, the last for the item with the most. Null and empty
+    texts leak nothing; rows that share an id are judged as one document.
     Every item that shares a window is aligned by itself. Equal stretches of
     documents are compared once, so common phrases don't multiply.
     """
@@ -203,11 +205,18 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, least
         .agg(F.collect_set("place").alias("places"), F.max("whole").alias("whole"), pairs.alias("pairs"))
         .where(F.size(originals) == F.size("pairs"))
     )
-    matched = aligned.select("stretch", "item_id", "whole", F.explode("places").alias("place")).groupBy("stretch").agg(
-        F.collect_set("item_id").alias("items"), F.count_distinct("place").alias("n"), F.max("whole").alias("whole"))
-    item_ids = F.array_sort(F.array_distinct(F.flatten(F.collect_set("items"))))
+    matched = aligned.select("stretch", "item_id", "whole", F.explode("places").alias("place")).groupBy("stretch", "item_id").agg(
+        F.count_distinct("place").alias("n"), F.max("whole").alias("whole"))
+    matched = stored(matched.groupBy("stretch").agg(F.collect_list(F.struct("item_id", "n", "whole")).alias("items")), "matched-stretches")
+    of = lambda id: F.filter("all", lambda x: x["item_id"].eqNullSafe(id))
+    told = lambda id: F.struct(
+        id.alias("item_id"), F.aggregate(of(id), F.lit(0).cast("long"), lambda n, x: n + x["n"]).alias("n"), F.exists(of(id), lambda x: x["whole"]).alias("whole"))
+    leaked = F.filter(
+        F.transform(F.array_distinct(F.transform("all", lambda x: x["item_id"])), told), lambda x: (x["n"] >= least_windows) | x["whole"])
     return (
-        found.where("opens").select("doc_id", "stretch").join(stored(matched, "matched-stretches"), "stretch")
-        .groupBy("doc_id").agg(item_ids.alias("item_ids"), F.sum("n").alias("n_windows"), F.max("whole").alias("whole"))
-        .where((F.col("n_windows") >= least_windows) | F.col("whole")).drop("whole")
+        found.where("opens").select("doc_id", "stretch").join(matched, "stretch")
+        .groupBy("doc_id").agg(F.flatten(F.collect_list("items")).alias("all"))
+        .select("doc_id", leaked.alias("leaked")).where(F.size("leaked") > 0)
+        .select("doc_id", F.array_sort(F.transform("leaked", lambda x: x["item_id"])).alias("item_ids"),
+                F.array_max(F.transform("leaked", lambda x: x["n"])).alias("n_windows"))
     )
