@@ -453,3 +453,42 @@ SELECT tick_id, min(symbol) AS symbol, min(price) AS price,
        count(*) AS n_messages, count(*) AS n_equal
 FROM (""" + QUOTE_INGEST_SAMPLES_SQL + """) GROUP BY tick_id
 """
+
+PRICE_ALERTS_SQL = """
+SELECT window_start, symbol, average, low, high
+FROM (SELECT *, min(average) OVER recent AS low, max(average) OVER recent AS high
+      FROM (""" + SUMMARY_FIVE_SECOND_SQL + """) WHERE average > 0
+      WINDOW recent AS (PARTITION BY symbol ORDER BY epoch(window_start) RANGE BETWEEN 300 PRECEDING AND 1 PRECEDING))
+WHERE average >= 1.02 * low OR average <= 0.98 * high
+"""
+
+REPUBLISHED_SUMMARIES_SQL = _with(POINT_CTES) + """
+, m AS (SELECT seq, published_ts, value, symbol, x FROM fr WHERE reason IS NULL)
+SELECT m.seq, f.seq AS first_seq, m.symbol, m.x, (epoch_us(m.published_ts) - epoch_us(f.published_ts)) / 1000000.0 AS delay_seconds
+FROM m JOIN m f ON f.value = m.value AND f.seq < m.seq
+WHERE NOT EXISTS (SELECT 1 FROM m e WHERE e.value = m.value AND e.seq < f.seq)
+"""
+
+SYMBOL_CORRELATIONS_SQL = _with(QUOTE_DECODE_CTES, TRADE_CTES) + """
+, closes AS (
+  SELECT stock_symbol AS symbol, epoch_us(trade_time) // 60000000 AS minute, arg_max(trade_price, trade_time)::DOUBLE AS close
+  FROM merged WHERE trade_price > 0 AND isfinite(trade_price) GROUP BY ALL),
+returns AS (
+  SELECT c.symbol, c.minute, ln(c.close / p.close) AS r FROM closes c JOIN closes p ON p.symbol = c.symbol AND p.minute = c.minute - 1),
+pairs AS (
+  SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS n_minutes,
+         CASE WHEN min(a.r) < max(a.r) AND min(b.r) < max(b.r) THEN corr(a.r, b.r) END AS c
+  FROM returns a JOIN returns b ON a.minute = b.minute AND a.symbol < b.symbol GROUP BY ALL)
+SELECT symbol_a, symbol_b, n_minutes, CASE WHEN abs(c) < 0.000001 THEN 0 ELSE c END AS correlation
+FROM pairs WHERE n_minutes >= 3
+"""
+
+WATCHLIST_GAINS_SQL = _with(QUOTE_DECODE_CTES, TRADE_CTES, WATCH_CTES) + """
+, t AS (SELECT stock_symbol, trade_time, trade_price FROM merged WHERE NOT isnan(trade_price)),
+latest AS (SELECT stock_symbol, arg_max(trade_price, trade_time) AS price_now, max(trade_time) AS time_now FROM t GROUP BY stock_symbol)
+SELECT iv.viewer_id, iv.symbol, iv.added_at, t.trade_price AS price_then, t.trade_time AS time_then, price_now, time_now,
+       CASE WHEN t.trade_price <> 0 THEN 100 * (price_now::DOUBLE - t.trade_price::DOUBLE) / t.trade_price::DOUBLE END AS change_percent
+FROM iv ASOF LEFT JOIN t ON t.stock_symbol = iv.symbol AND t.trade_time <= iv.added_at
+LEFT JOIN latest ON latest.stock_symbol = iv.symbol
+WHERE iv.removed_at IS NULL
+"""

@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickwise.operators.prices import minute_returns, return_correlations
 from tickwise.operators.trades import (
     TRADE_COLUMNS,
     TRADE_KEY,
@@ -149,6 +150,14 @@ def daily_price_change(spark: SparkSession, root: str) -> DataFrame:
     return paired.withColumn("change_percent", F.try_divide(100 * (close - before), before))
 
 
+def symbol_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """How closely the minute-by-minute returns of every two symbols move
+    together, for pairs that share at least three minutes."""
+    priced = merged_trades(spark, root).where((F.col("trade_price") > 0) & (F.col("trade_price") < float("inf")))
+    returns = write_and_read(spark, minute_returns(priced), f"{new_work_dir(spark, 'symbol-correlations')}/returns")
+    return return_correlations(returns)
+
+
 def trade_table_by_name(spark: SparkSession, root: str, database: str = "market", table: str | None = None) -> DataFrame:
     """Load the existing trades into a named table, then add the quotes' trades
     in a second run, and return what the name reads afterwards next to each

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.symbols import folded_symbol
 from tickwise.functions.times import truncate_hour
+from tickwise.operators.prices import price_as_of
 from tickwise.operators.ranking import top_k
 from tickwise.operators.watchlists import command_outcomes, open_intervals
 from tickwise.plans.common import intervals
-from tickwise.session import prepare
+from tickwise.plans.trades import merged_trades
+from tickwise.session import new_work_dir, prepare
+from tickwise.sources.sinks import write_and_read
 from tickwise.sources.tables import read_table
 
 
@@ -115,3 +118,23 @@ def approx_viewers_per_symbol(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("symbol")
         .agg(F.approx_count_distinct("viewer_id", rsd=0.005).cast("double").alias("approx_viewers"))
     )
+
+
+def watchlist_gains(spark: SparkSession, root: str) -> DataFrame:
+    """What every watched symbol has gained since its viewer added it.
+
+    The price then is that of the latest trade up to the moment of the add,
+    and the price now that of the latest trade of all. Symbols that never
+    traded keep their row with null prices.
+    """
+    base = new_work_dir(spark, "watchlist-gains")
+    priced = merged_trades(spark, root).where(~F.isnan("trade_price")).select("stock_symbol", "trade_time", "trade_price")
+    trades = write_and_read(spark, priced, f"{base}/trades")
+    watched = write_and_read(spark, open_intervals(intervals(spark, root)).select("viewer_id", "symbol", "added_at"), f"{base}/watched")
+    then = price_as_of(watched.withColumnRenamed("added_at", "at"), trades).withColumnRenamed("at", "added_at")
+    now = trades.groupBy(F.col("stock_symbol").alias("symbol")).agg(
+        F.max_by("trade_price", "trade_time").alias("price_now"), F.max("trade_time").alias("time_now"))
+    before, after = F.col("price_then").cast("double"), F.col("price_now").cast("double")
+    return watched.join(then, ["symbol", "added_at"], "left").join(now, "symbol", "left").select(
+        "viewer_id", "symbol", "added_at", "price_then", "time_then", "price_now", "time_now",
+        F.try_divide(100 * (after - before), before).alias("change_percent"))
