@@ -82,7 +82,7 @@ def _distance(size: int) -> Column:
 
 
 def robust_estimates(stats: DataFrame, steps: int = 4) -> DataFrame:
-    """Centre and inverse covariance of each ``group``'s densest core.
+    """Centre ``m_i``, covariance ``c_i_j`` and rows ``n`` of each ``group``'s densest core.
 
     Starts from medians and quartile ranges. Each concentration step takes the
     ``CORE`` share of documents nearest to the last estimate and estimates
@@ -101,28 +101,52 @@ def robust_estimates(stats: DataFrame, steps: int = 4) -> DataFrame:
         limits = stored(near.groupBy("group").agg(F.percentile_approx("d", CORE, 1000).alias("limit")), "limits")
         core = near.select("group", "d", *names).join(limits, "group").where("d <= limit")
         estimates = core.groupBy("group").agg(
+            F.count("*").alias("n"),
             *[F.avg(n).alias(f"m_{i}") for i, n in enumerate(names)],
             *[(CONSISTENCY * F.covar_pop(names[i], names[j]) + (floors[i] ** 2 if i == j else 0)).alias(f"c_{i}_{j}")
               for i in span for j in span],
         )
-    return stored(_precision(estimates, names), "estimates")
+    return stored(estimates, "estimates")
 
 
-def quality_verdicts(docs: DataFrame, least_rows: int = 200) -> DataFrame:
+def blended_estimates(estimates: DataFrame, parents: DataFrame, prior_rows: int) -> DataFrame:
+    """Each group's estimate, mixed with its parent's (``parents``: ``group, parent``).
+
+    The parent weighs as much as ``prior_rows`` rows, so a small group leans on
+    it and a large one stands by itself, without a jump at any size. The
+    result is the centre and covariance of the mixed population; the distance
+    between the two centres widens it, so a small group of its own style isn't
+    far from itself.
+    """
+    span = range(len(FEATURES))
+    values = [f"m_{i}" for i in span] + [f"c_{i}_{j}" for i in span for j in span]
+    above = estimates.select(F.col("group").alias("parent"), *[F.col(v).alias(f"p{v}") for v in values])
+    pairs = estimates.join(parents, "group").join(above, "parent").withColumn("w", F.col("n") / (F.col("n") + prior_rows))
+    mix = lambda v: F.col("w") * F.col(v) + (1 - F.col("w")) * F.col(f"p{v}")
+    gap = lambda i: F.col(f"m_{i}") - F.col(f"pm_{i}")
+    return pairs.select(
+        "group", *[mix(f"m_{i}").alias(f"m_{i}") for i in span],
+        *[(mix(f"c_{i}_{j}") + F.col("w") * (1 - F.col("w")) * gap(i) * gap(j)).alias(f"c_{i}_{j}") for i in span for j in span])
+
+
+def quality_verdicts(docs: DataFrame, prior_rows: int = 200) -> DataFrame:
     """Judge every document of ``docs`` (doc_id, text, lang, source; nulls allowed).
 
     ``base_failed``: fewer than 50 words, or over half of them in repeated
     three-word windows. ``kept`` is false for those and for outliers of their
-    language and source. A source with fewer than ``least_rows`` documents in
-    a language is judged by the estimates of that language's small sources.
+    language and source. A source's estimates are mixed with those of its
+    whole language, which weigh as much as ``prior_rows`` documents. Null
+    languages and sources are groups of their own. Repeated rows are judged
+    and returned one by one.
     """
-    stats = stored(text_statistics(docs), "statistics")
-    sizes = stats.groupBy("lang", "source").agg((F.count("*") >= least_rows).alias("large"))
-    key = F.to_json(F.struct("lang", F.when(F.col("large"), F.struct("source")).alias("of")))
-    groups = stored(sizes.select(F.col("lang").alias("l"), F.col("source").alias("s"), key.alias("group")), "groups")
-    grouped = stats.join(groups, stats.lang.eqNullSafe(groups.l) & stats.source.eqNullSafe(groups.s)).drop("l", "s")
-    estimates = robust_estimates(grouped.where("not base_failed").select("group", *FEATURES))
-    judged = grouped.join(estimates, "group", "left").withColumn("distance", F.sqrt(F.greatest(_distance(len(FEATURES)), F.lit(0.0))))
+    language = F.to_json(F.struct("lang"))
+    source = F.to_json(F.struct("lang", F.struct("source").alias("of")))
+    stats = stored(text_statistics(docs).withColumns({"group": source, "parent": language}), "statistics")
+    sound = stats.where("not base_failed")
+    estimates = robust_estimates(sound.select(F.explode(F.array("group", "parent")).alias("group"), *FEATURES))
+    blended = blended_estimates(estimates, sound.select("group", "parent").distinct(), prior_rows)
+    limits = stored(_precision(blended, list(FEATURES)), "limits")
+    judged = stats.join(limits, "group", "left").withColumn("distance", F.sqrt(F.greatest(_distance(len(FEATURES)), F.lit(0.0))))
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= math.sqrt(CUTOFF))).alias("kept"), "distance",
