@@ -65,7 +65,7 @@ def best_path(steps: np.ndarray, start: int, end: int | None) -> list[int]:
     return path[::-1]
 
 
-def repair_roles(turns: DataFrame, parts: int = 64) -> DataFrame:
+def repair_roles(turns: DataFrame, parts: int | None = None, piece_rows: int = 250_000) -> DataFrame:
     """One row per turn of ``conv_id, turn, role, text`` with its repaired role and rendering.
 
     Legal conversations open with at most one system turn, then user and
@@ -74,13 +74,15 @@ def repair_roles(turns: DataFrame, parts: int = 64) -> DataFrame:
     ``rendered`` pieces in order of ``place`` are its chat text. Turns are
     ordered by number, role and text (null first); null texts are empty.
 
-    Ordered turns are cut into ``parts`` ranges, so a conversation of any
-    length spreads over tasks. Only the first and last conversation of a piece
+    Ordered turns are cut into ``parts`` ranges, by default of at most about
+    ``piece_rows`` turns, so a conversation of any length spreads over tasks.
+    Roles are repaired without the texts, which meet them afterwards. Only the first and last conversation of a piece
     can go on in another one: these are first reduced to their 4 x 4 costs
     between states, which fix the states at the piece's ends.
     """
     seen = sum((F.when(F.lower(F.trim("role")) == role, i + 1).otherwise(0) for i, role in enumerate(ROLES)), F.lit(0))
     order = ["conv_id", "turn", "role", "text", "row"]
+    parts = parts or max(64, turns.count() // piece_rows + 1)
     rows = turns.select("conv_id", "turn", "role", "text", F.monotonically_increasing_id().alias("row"))
     rows = rows.repartitionByRange(parts, *order).sortWithinPartitions(*order).select(
         "conv_id", "turn", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(seen, F.lit(0)).alias("seen"),
@@ -112,17 +114,17 @@ def repair_roles(turns: DataFrame, parts: int = 64) -> DataFrame:
             path += states
             before += [starts[low], *states[:-1]]
         actions = [MOVES[s][a, b][1] for s, a, b in zip(seen, before, path, strict=True)]
-        shown = []
-        for action, state, text in zip(actions, path, piece["text"], strict=True):
-            added = action.partition("insert ")[2].partition(",")[0]
-            shown.append("\n" + text if action == "merge" else (f"<|{added}|>\n" if added else "") + f"<|{ROLES[state - 1]}|>\n{text}")
-        done = piece.assign(role=[ROLES[s - 1] for s in path], action=actions, rendered=shown)
-        return done[["conv_id", "turn", "place", "role", "action", "rendered"]]
+        return pd.DataFrame({"place": piece["place"], "role": [ROLES[s - 1] for s in path], "action": actions})
 
     blocks = rows.select("conv_id", "seen", "piece", "place").groupBy("piece").applyInPandas(reduce, "conv_id long, piece int, costs array<double>")
     ends = blocks.groupBy("conv_id").applyInPandas(join_pieces, "conv long, at int, start int, end int")
     ends = stored(ends, "piece-ends")
-    return (
-        rows.join(ends, rows["conv_id"].eqNullSafe(ends["conv"]) & (rows["piece"] == ends["at"]), "left")
-        .groupBy("piece").applyInPandas(repair, "conv_id long, turn long, place long, role string, action string, rendered string")
+    narrow = rows.select("conv_id", "seen", "piece", "place")
+    repaired = (
+        narrow.join(ends, narrow["conv_id"].eqNullSafe(ends["conv"]) & (narrow["piece"] == ends["at"]), "left")
+        .groupBy("piece").applyInPandas(repair, "place long, role string, action string")
     )
+    added = F.regexp_extract("action", "insert ([a-z]+),", 1)
+    opened = F.concat(F.when(added != "", F.concat(F.lit("<|"), added, F.lit("|>\n"))).otherwise(""), F.lit("<|"), "role", F.lit("|>"))
+    rendered = F.concat(F.when(F.col("action") == "merge", "").otherwise(opened), F.lit("\n"), "text")
+    return rows.join(repaired, "place").select("conv_id", "turn", "place", "role", "action", rendered.alias("rendered"))
