@@ -78,3 +78,32 @@ def test_long_intervals_take_few_blocks(spark):
     for row in rows:
         hours = [h for hours, block in row["b"] for h in range(hours * block, hours * (block + 1))]
         assert sorted(hours) == list(range(row["start"], row["end"])) and len(row["b"]) < 130
+
+
+def _busy_symbol(spark):
+    """Made-up points and clicks: two points a second, and intervals that begin and end on, between and outside them."""
+    pts = _points(spark, [(i, "AAA", i // 2, float(-i)) for i in range(40)] + [(99, "BBB", 3, 1.0)])
+    clicks = [(2 * v + late, at_second, v, "remove" if late else "add", "AAA")
+              for v in range(1, 12) for late, at_second in enumerate((v - 3, v * v - 3)) if not late or v % 3]
+    return pts, watch_intervals(commands(spark, [*clicks, (90, 0, 1, "add", "CCC")]))
+
+
+def _pairs(pts, ivs):
+    return sorted((i.add_seq, p.x, p.seq, p.y) for i in ivs.collect() for p in pts.collect()
+                  if p.symbol == i.symbol and i.added_at <= p.x and (i.removed_at is None or p.x < i.removed_at))
+
+
+def test_series_are_cut_out_without_shuffling_pairs(spark, data_root):
+    from tickwise.operators.series import route_series
+    from tickwise.plans.charts import interval_series as query
+
+    prepare(spark)
+    pts, ivs = _busy_symbol(spark)
+    want = {i.add_seq: [] for i in ivs.collect()}
+    for add_seq, x, _, y in _pairs(pts, ivs):
+        want[add_seq].append((x, y))
+    for size in (3, 10_000):
+        found = interval_series(route_series(pts, ivs, points_per_part=size), ivs).collect()
+        assert {r.add_seq: [tuple(p) for p in r["values"]] for r in found} == want and len(found) == len(want)
+    plan = query(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(add_seq" not in plan
