@@ -93,6 +93,15 @@ def _pairs(pts, ivs):
                   if p.symbol == i.symbol and i.added_at <= p.x and (i.removed_at is None or p.x < i.removed_at))
 
 
+def test_runs_of_points_give_every_pair_once(spark):
+    prepare(spark)
+    pts, ivs = _busy_symbol(spark)
+    want = _pairs(pts, ivs)
+    for size in (1, 7, 512):
+        found = route_points(pts, ivs, bucket_seconds=5, run_points=size).collect()
+        assert sorted((r.add_seq, r.x, r.seq, r.y) for r in found) == want and len(want) > 100
+
+
 def test_series_are_cut_out_without_shuffling_pairs(spark, data_root):
     from tickwise.operators.series import route_series
     from tickwise.plans.charts import interval_series as query
