@@ -242,3 +242,16 @@ def test_chart_state_is_bounded_and_survives_a_restart(spark, workdir):
         assert stored_points(spark, f"{workdir}/out/_checkpoints/newest").count() == 60
     got = {(r["viewer_id"], r["symbol"]): [p["y"] for p in r["values"]] for r in charts.collect()}
     assert got == {(7, "AAA"): list(range(190, 250)), (8, "AAA"): list(range(190, 250)), (8, "BBB"): []}
+
+
+def test_messages_that_come_again_route_nothing_twice(spark, small, workdir):
+    """The second run brings every message again; readers get the routes without comparing them."""
+    from tickwise.sources.tables import read_table
+
+    for name, times in (("watch_commands", 1), ("summary_feed", 2)):
+        for _ in range(times):
+            read_table(spark, small, name).coalesce(1).write.mode("append").parquet(f"{workdir}/t/{name}.parquet")
+            if name == "summary_feed":
+                live = live_charts.stream_route_points(spark, f"{workdir}/t", out=f"{workdir}/routes")
+    assert rows(live) == rows(charts.route_points(spark, small))
+    assert "Exchange" not in live._jdf.queryExecution().executedPlan().toString()
