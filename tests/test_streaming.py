@@ -255,3 +255,14 @@ def test_messages_that_come_again_route_nothing_twice(spark, small, workdir):
                 live = live_charts.stream_route_points(spark, f"{workdir}/t", out=f"{workdir}/routes")
     assert rows(live) == rows(charts.route_points(spark, small))
     assert "Exchange" not in live._jdf.queryExecution().executedPlan().toString()
+
+
+def test_decoding_tasks_grow_with_the_topic(spark, workdir, monkeypatch):
+    from tickwise.sources import topics
+
+    cores = spark.sparkContext.defaultParallelism
+    assert topics.decoding_tasks(spark, f"{workdir}/none.parque[t]") == cores
+    spark.range(1000).coalesce(1).write.parquet(f"{workdir}/topic.parquet")
+    assert topics.decoding_tasks(spark, f"{workdir}/topic.parque[t]") == cores
+    monkeypatch.setattr(topics, "MESSAGES_PER_TASK", 10)
+    assert topics.decoding_tasks(spark, f"{workdir}/topic.parque[t]") == 100
