@@ -266,12 +266,13 @@ def summary_watermark_drops(
     watermark: str = "10 seconds",
     window: str = "5 seconds",
     out: str | None = None,
+    files_per_batch: int = 1,
 ) -> DataFrame:
-    """Run the live per-symbol summary over a topic folder, one segment file per
-    micro-batch, and report how many quotes arrived behind the watermark and
+    """Run the live per-symbol summary over a topic folder, one segment of
+    ``files_per_batch`` files per micro-batch, and report how many quotes arrived behind the watermark and
     were dropped: ``(watermark, n_batches, n_dropped)``."""
     base = out or new_work_dir(spark, "summary-watermark-drops")
-    tagged = _tagged_stream(spark, topic_dir, False, 1, True)
+    tagged = _tagged_stream(spark, topic_dir, False, files_per_batch, True)
     valid = tagged.where(F.col("reason").isNull()).select("seq", "arrival_ts", "symbol", "price", "last_trade_time")
     summary = summarize_stream(valid, window=window, watermark=watermark)
     q = run_available(upsert_log(summary.select(*SUMMARY_COLUMNS), f"{base}/summaries"), f"{base}/_checkpoints/s")
