@@ -266,3 +266,20 @@ def test_decoding_tasks_grow_with_the_topic(spark, workdir, monkeypatch):
     assert topics.decoding_tasks(spark, f"{workdir}/topic.parque[t]") == cores
     monkeypatch.setattr(topics, "MESSAGES_PER_TASK", 10)
     assert topics.decoding_tasks(spark, f"{workdir}/topic.parque[t]") == 100
+
+
+def test_stored_batches_keep_the_texts_of_rejects_only(spark, small, workdir, monkeypatch):
+    texts = []
+
+    def to_trades(valid, order):
+        texts.append(valid.where("value IS NOT NULL").count())
+        return stored(valid, order)
+
+    stored = live_quotes.to_trades
+    monkeypatch.setattr(live_quotes, "to_trades", to_trades)
+    live_quotes.trade_persist_stream(spark, small, out=f"{workdir}/trades")
+    live_quotes.quote_quarantine_stream(spark, small, out=f"{workdir}/split")
+    assert texts and not any(texts)
+    want = rows(quotes.quote_rejects(spark, small), ["seq", "reason", "value"])
+    for job in ("trades", "split"):
+        assert rows(spark.read.parquet(f"{workdir}/{job}/quarantine").distinct(), ["seq", "reason", "value"]) == want

@@ -55,6 +55,12 @@ def rejected(tagged: DataFrame) -> DataFrame:
     return tagged.where(F.col("reason").isNotNull()).select("seq", "arrival_ts", "reason", "value")
 
 
+def with_rejected_texts(tagged: DataFrame) -> DataFrame:
+    """Keep a message's text (``value``) only where quarantine needs it. Valid
+    quotes have their fields, and the texts are most of a stored batch."""
+    return tagged.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+
+
 def with_closing_mark(rows: DataFrame, marks: str) -> DataFrame:
     """A stream that ``close_topic`` can end: it also reads the marks written there."""
     spark = rows.sparkSession
@@ -108,8 +114,8 @@ def quote_summary_stream(
     appended to ``<out>/dropped``, one row per run.
     """
     base = out or new_work_dir(spark, "quote-summary-stream")
-    tagged = _tagged_stream(spark, root, False, max_files_per_trigger, topic_folder).select(
-        "seq", "arrival_ts", "reason", "symbol", "price", "last_trade_time", F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"))
+    tagged = with_rejected_texts(_tagged_stream(spark, root, False, max_files_per_trigger, topic_folder)).select(
+        "seq", "arrival_ts", "reason", "symbol", "price", "last_trade_time", "value")
     run_available(append_folder(tagged, f"{base}/decoded"), f"{base}/_checkpoints/decoded")
     decoded = spark.readStream.schema(tagged.schema).parquet(f"{base}/decoded")
     run_available(message_folder(rejected(decoded), f"{base}/quarantine"), f"{base}/_checkpoints/quarantine")
@@ -182,7 +188,7 @@ def quote_quarantine_stream(spark: SparkSession, root: str, out: str | None = No
     once, however late it comes, and nothing is ever deleted.
     """
     base = out or new_work_dir(spark, "quote-quarantine-stream")
-    tagged = _tagged_stream(spark, root, True, None, False).select(
+    tagged = with_rejected_texts(_tagged_stream(spark, root, True, None, False)).select(
         "seq", "arrival_ts", "reason", "symbol", "price", "last_trade_time", "trade_time", "value"
     )
 
@@ -223,7 +229,7 @@ def trade_writer(tagged: DataFrame, database: str, table: str, base: str, order:
     and the others, with their reason, to ``<base>/quarantine``. Each batch is
     decoded once for both. The name exists before the first message."""
     spark = tagged.sparkSession
-    tagged = tagged.select(*dict.fromkeys(["seq", "arrival_ts", "reason", "symbol", "price", "trade_time", "value", *order]))
+    tagged = with_rejected_texts(tagged).select(*dict.fromkeys(["seq", "arrival_ts", "reason", "symbol", "price", "trade_time", "value", *order]))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
